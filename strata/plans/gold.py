@@ -26,8 +26,9 @@ from strata.operators.scd2 import DimensionSpec, active_versions
 from strata.operators.upsert import scd1_upsert
 from strata.plans.silver import TYPERS
 from strata.session import new_run_dir
+from strata.sources.csv_lines import csv_records
 from strata.sources.lake import Lake
-from strata.sources.tables import bronze
+from strata.sources.tables import bronze, read_table
 
 # Dimension definitions: business key, surrogate key and tracked columns.
 HOSTS = DimensionSpec("host_id", "Dim_HostingsKey",
@@ -62,9 +63,16 @@ def latest_records(bronze_df: DataFrame, entity: str) -> DataFrame:
                           key_name=SPECS[entity].business_key)
 
 
-def load_source(bronze_df: DataFrame, entity: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """One typed silver row per business key, stamped with ``run_ts``."""
-    return TYPERS[entity](latest_records(bronze_df, entity), run_ts)
+def load_source(bronze_df: DataFrame, entity: str, run_ts=DEFAULT_RUN_TS,
+                record_stamps: bool = False) -> DataFrame:
+    """One typed silver row per business key, stamped with ``run_ts``, or with
+    the record's own created_at when ``record_stamps`` is set."""
+    latest = latest_records(bronze_df, entity)
+    if not record_stamps:
+        return TYPERS[entity](latest, run_ts)
+    stamped = latest.withColumn("_record_ts", read_stamp("created_at"))
+    typed = TYPERS[entity](stamped, run_ts)
+    return typed.withColumn("last_updated", F.col("_record_ts")).drop("_record_ts")
 
 
 def load_dimension(lake: Lake, source: DataFrame, spec: DimensionSpec, run_ts,
@@ -93,7 +101,13 @@ def build_dimension(lake: Lake, bronze_df: DataFrame, entity: str, run_ts=DEFAUL
     seen = Observation(f"null_keys_{entity}")
     observed = bronze_df.observe(seen, F.count(F.when(business_key(entity).isNull(), 1)).alias("n"))
     table = load_dimension(lake, load_source(observed, entity, run_ts), spec, run_ts, backdated_from)
-    return DimensionBuild(table, int(seen.get.get("n", 0)))
+    try:
+        null_keys = int(seen.get.get("n", 0))
+    except Exception:
+        # The load was folded away (nothing newer than the mark), so the
+        # observed scan never ran: count directly.
+        null_keys = bronze_df.where(business_key(entity).isNull()).count()
+    return DimensionBuild(table, null_keys)
 
 
 def build_fact(bookings_dim: DataFrame, properties_dim: DataFrame, hosts_dim: DataFrame) -> DataFrame:
@@ -159,3 +173,125 @@ def dim_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys-only booking fact over first-load dimensions, stored in gold."""
     return build_gold(spark, data_dir).fact
+
+
+# -- second loads from the feeds -------------------------------------------------
+#: Source feed of each entity's later loads, relative to the source base.
+FEED_URLS = {"bookings": "v1/feeds/bookings.csv", "hosts": "v1/feeds/hosts.csv",
+             "listings": "v1/feeds/listings.csv"}
+#: Run times of the first load and of the feed load.
+FIRST_LOAD_TS = DEFAULT_RUN_TS
+FEED_LOAD_TS = "2026-02-01 00:00:00"
+
+
+def apply_feeds(lake: Lake, lines: DataFrame, run_ts, feed_urls: dict | None = None) -> dict:
+    """Merge each entity's feed records into its stored dimension (all three
+    before any fact work). Returns the dimensions after the load."""
+    urls = feed_urls or FEED_URLS
+    dims = {}
+    for entity in ("hosts", "listings", "bookings"):
+        source = load_source(csv_records(lines, urls[entity]), entity, run_ts)
+        dims[entity] = load_dimension(lake, source, SPECS[entity], run_ts)
+    return dims
+
+
+@dataclass
+class FeedRefresh:
+    lake: Lake
+    first_fact: DataFrame
+    rebuilt_fact: DataFrame
+    fact: DataFrame
+
+
+def refresh_from_feeds(spark: SparkSession, data_dir: str, lake: Lake | None = None,
+                       first_ts=FIRST_LOAD_TS, feed_ts=FEED_LOAD_TS) -> FeedRefresh:
+    """First load from the bronze tables, then a second load from the feeds:
+    dimensions merged, fact rebuilt from active versions and upserted."""
+    lake = lake or Lake(spark, new_run_dir(spark, "fact-refresh"))
+    if not lake.exists("gold", FACT_TABLE):
+        build_gold(spark, data_dir, first_ts, lake)
+    first_fact = lake.snapshot("gold", FACT_TABLE)
+    dims = apply_feeds(lake, read_table(spark, data_dir, "feed_lines"), feed_ts)
+    rebuilt = build_fact(dims["bookings"], dims["listings"], dims["hosts"])
+    return FeedRefresh(lake, first_fact, rebuilt, refresh_fact(lake, rebuilt))
+
+
+def fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The booking fact after a second load from the feeds."""
+    return refresh_from_feeds(spark, data_dir).fact
+
+
+def conditional_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the rebuilt fact into the first-load fact on
+    ``target.Dim_BookingKey >= source.Dim_BookingKey``. Raises
+    AmbiguousMergeError, writing nothing, when a target row matches two
+    source rows."""
+    from strata.operators.upsert import conditional_merge
+    refreshed = refresh_from_feeds(spark, data_dir)
+    merged = conditional_merge(refreshed.first_fact, refreshed.rebuilt_fact, "Dim_BookingKey")
+    return refreshed.lake.overwrite(merged, "gold", FACT_TABLE)
+
+
+def active_version_keys(bookings_dim: DataFrame, properties_dim: DataFrame) -> DataFrame:
+    """Each active booking with the key of the active version of its listing."""
+    b = active_versions(bookings_dim).select("booking_id", "listing_id")
+    p = active_versions(properties_dim).select("listing_id", "Dim_PropertiesKey")
+    return b.join(p, "listing_id", "left").select("booking_id", "listing_id", "Dim_PropertiesKey")
+
+
+# -- replays ---------------------------------------------------------------------
+def replay_monthly(spark: SparkSession, lake: Lake, bronze_df: DataFrame, entity: str = "hosts") -> DataFrame:
+    """Rebuild a dimension by loading its records month by month.
+
+    Records with a key and a readable stamp are staged once, partitioned by
+    month, so each monthly load reads only its partition. Month m is loaded at
+    run_ts = the first instant of month m + 1; months whose run_ts is not after
+    the stored dimension's mark are already loaded and skipped, so an
+    interrupted replay resumes where it stopped and a repeated one changes
+    nothing."""
+    import datetime as dt
+    spec = SPECS[entity]
+    stamp = read_stamp("created_at")
+    stage_path = f"{lake.root}/_replay/{entity}"
+    staged = (bronze_df.where(business_key(entity).isNotNull() & stamp.isNotNull())
+              .withColumn("_month", F.trunc(stamp, "month").cast("date")))
+    staged.write.mode("overwrite").partitionBy("_month").parquet(stage_path)
+    stage = spark.read.parquet(stage_path)
+    months = sorted(r[0] for r in stage.select("_month").distinct().collect())
+    mark = None
+    if lake.exists(spec.database, spec.table):
+        mark = lake.read(spec.database, spec.table).agg(F.max(spec.change_column)).first()[0]
+    for month in months:
+        nxt = dt.datetime(month.year + (month.month == 12), month.month % 12 + 1, 1)
+        if mark is not None and nxt <= mark:
+            continue
+        rows = stage.where(F.col("_month") == F.lit(month)).drop("_month")
+        load_dimension(lake, load_source(rows, entity, nxt), spec, nxt)
+    return lake.read(spec.database, spec.table)
+
+
+def scd2_replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host history rebuilt by applying monthly loads through the type 2 merge."""
+    lake = Lake(spark, new_run_dir(spark, "replay"))
+    return replay_monthly(spark, lake, bronze(spark, data_dir, "hosts"), "hosts")
+
+
+def first_load_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the host dimension twice under one name, the second time from a
+    new session; report per run whether it was a first load and the row
+    count read by name afterwards."""
+    root = new_run_dir(spark, "catalog")
+    rows = []
+    for run, session in ((1, spark), (2, spark.newSession())):
+        lake = Lake(session, root)
+        first = not lake.exists(HOSTS.database, HOSTS.table)
+        build_dimension(lake, bronze(session, data_dir, "hosts"), "hosts")
+        rows.append((run, first, session.table(f"{HOSTS.database}.{HOSTS.table}").count()))
+    return spark.createDataFrame(rows, "run int, first_load boolean, row_count bigint")
+
+
+def warehouse_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the booking fact into the warehouse schema as a new table."""
+    gold = build_gold(spark, data_dir)
+    gold.lake.publish(gold.fact, "warehouse", FACT_TABLE)
+    return spark.table(f"warehouse.{FACT_TABLE}")

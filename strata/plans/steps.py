@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType
 
 from strata.functions.casts import cast_date_columns, cast_int_columns, convert_to_schema, lenient_int, trim_ws
-from strata.functions.stamps import DEFAULT_RUN_TS, SENTINEL_TS, load_timestamp, ts_literal
+from strata.functions.stamps import DEFAULT_RUN_TS, load_timestamp
 from strata.functions.stays import stay_bucket
 from strata.functions.text import first_token
 from strata.operators.columns import drop_columns
@@ -157,6 +157,20 @@ def bookings_parquet_copy(spark: SparkSession, data_dir: str, folder: str = "bro
     return spark.read.parquet(target)
 
 
+#: Layout of the clustered booking rewrite.
+CLUSTER_COLUMNS = ["listing_id", "booking_date"]
+CLUSTER_FILES = 16
+
+
+def clustered_bookings(spark: SparkSession, data_dir: str, n_files: int = CLUSTER_FILES) -> DataFrame:
+    """Silver bookings rewritten into ``n_files`` files clustered by listing and
+    date, read back."""
+    from strata.operators.clustering import rewrite
+    target = f"{new_run_dir(spark, 'clustered')}/silver/bookings"
+    rewrite(type_bookings(bronze(spark, data_dir, "bookings")), target, CLUSTER_COLUMNS, n_files)
+    return spark.read.parquet(target)
+
+
 def profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, NULLs, blanks and distinct values for every column of every table.
 
@@ -181,5 +195,3 @@ def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of every column of the three bronze tables."""
     return profile({name: read_table(spark, data_dir, name) for name in BRONZE_COLUMNS})
 
-
-__all__ = ["SENTINEL_TS", "ts_literal"]

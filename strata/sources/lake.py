@@ -14,6 +14,8 @@ the table for a first load.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.sources import paths
@@ -70,7 +72,10 @@ class Lake:
         return self.current_path(db, name) is not None
 
     def read(self, db: str, name: str) -> DataFrame:
-        """Read the current version by name, re-registering it if needed."""
+        """The current version, making sure the catalog name points at it.
+
+        Returned DataFrames read that version's files: a later overwrite does
+        not change what they see."""
         path = self.current_path(db, name)
         if path is None:
             raise LookupError(f"table {db}.{name} does not exist under {self.root}")
@@ -78,17 +83,16 @@ class Lake:
         if location is None or location.rstrip("/").split(":", 1)[-1].lstrip("/") != \
                 path.rstrip("/").split(":", 1)[-1].lstrip("/"):
             self.register(db, name, path)
-        else:
-            self.spark.catalog.refreshTable(f"{db}.{name}")
-        return self.spark.table(f"`{db}`.`{name}`")
+        return self.spark.read.parquet(path)
 
     # -- writes -----------------------------------------------------------
     def overwrite(self, df: DataFrame, db: str, name: str) -> DataFrame:
-        """Replace the table's rows and schema; safe when ``df`` reads the table."""
+        """Replace the table's rows and schema; safe when ``df`` reads the table.
+        Returns the new version."""
         path = self._next_path(db, name)
         df.write.mode("errorifexists").parquet(path)
         self.register(db, name, path)
-        return self.spark.table(f"`{db}`.`{name}`")
+        return self.spark.read.parquet(path)
 
     def append(self, df: DataFrame, db: str, name: str) -> DataFrame:
         """Append rows, creating the table on the first append."""
@@ -97,3 +101,27 @@ class Lake:
             return self.overwrite(df, db, name)
         df.write.mode("append").parquet(path)
         return self.read(db, name)
+
+    def snapshot(self, db: str, name: str) -> DataFrame:
+        """The current version read by path: later overwrites do not change it."""
+        path = self.current_path(db, name)
+        if path is None:
+            raise LookupError(f"table {db}.{name} does not exist under {self.root}")
+        return self.spark.read.parquet(path)
+
+    def publish(self, df: DataFrame, db: str, name: str) -> DataFrame:
+        """Create ``db.name`` as a new table from ``df`` (CREATE TABLE AS SELECT).
+
+        Publishing again creates the copy at a new location and re-points the
+        name, so the table is replaced rather than appended to."""
+        path = self._next_path(db, name)
+        view = f"publish_{uuid.uuid4().hex[:12]}"
+        df.createOrReplaceTempView(view)
+        try:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{db}'")
+            self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
+            self.spark.sql(f"CREATE TABLE `{db}`.`{name}` USING parquet LOCATION '{path}' "
+                           f"AS SELECT * FROM `{view}`")
+        finally:
+            self.spark.catalog.dropTempView(view)
+        return self.spark.read.parquet(path)
