@@ -19,6 +19,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.casts import lenient_int, read_stamp
+from strata.functions.sql_rules import (BOOKING_COLUMNS, HOST_COLUMNS, LISTING_COLUMNS, first_load_sql,
+                                        int_sql, latest_sql, silver_bookings_sql, silver_hosts_sql,
+                                        silver_listings_sql)
 from strata.functions.stamps import DEFAULT_RUN_TS
 from strata.operators import scd2
 from strata.operators.dedupe import latest_per_key
@@ -44,6 +47,21 @@ BOOKINGS = DimensionSpec("booking_id", "Dim_BookingKey",
                          table="dim_bookings")
 
 SPECS = {"hosts": HOSTS, "listings": PROPERTIES, "bookings": BOOKINGS}
+
+# Reference SQL (DuckDB, over the landed tables) of the first-load dimensions and the fact.
+DIM_HOSTS_SQL = first_load_sql(
+    silver_hosts_sql(latest_sql("bronze_hosts", int_sql("host_id"), HOST_COLUMNS), key="_k"),
+    "host_id", "Dim_HostingsKey")
+DIM_PROPERTIES_SQL = first_load_sql(
+    silver_listings_sql(latest_sql("bronze_listings", int_sql("listing_id"), LISTING_COLUMNS), key="_k"),
+    "listing_id", "Dim_PropertiesKey")
+DIM_BOOKINGS_SQL = first_load_sql(
+    silver_bookings_sql(latest_sql("bronze_bookings", "booking_id", BOOKING_COLUMNS)),
+    "booking_id", "Dim_BookingKey")
+
+FACT_SQL = (f"SELECT b.Dim_BookingKey, p.Dim_PropertiesKey, h.Dim_HostingsKey "
+            f"FROM ({DIM_BOOKINGS_SQL}) b LEFT JOIN ({DIM_PROPERTIES_SQL}) p ON b.listing_id = p.listing_id "
+            f"LEFT JOIN ({DIM_HOSTS_SQL}) h ON p.host_id = h.host_id")
 FACT_TABLE = "fact_listings"
 FACT_KEYS = ["Dim_BookingKey", "Dim_PropertiesKey", "Dim_HostingsKey"]
 

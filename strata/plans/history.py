@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.casts import lenient_int, read_stamp
+from strata.functions.sql_rules import (BOOKING_COLUMNS, HOST_COLUMNS, LISTING_COLUMNS, date_sql, first_token_sql,
+                                        int_sql, latest_sql, stamp_sql)
 from strata.operators import history as H
 from strata.operators.scd2 import END, START
 from strata.plans.gold import HOSTS, latest_records
@@ -110,3 +112,56 @@ def point_in_time_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing price, host and superhost flag valid when each booking was made."""
     return point_in_time(bronze(spark, data_dir, "bookings"), bronze(spark, data_dir, "listings"),
                          bronze(spark, data_dir, "hosts"))
+
+
+# -- reference SQL (DuckDB, over the landed tables) ---------------------------------
+def _per_stamp_sql(table: str, key: str, columns: list[str]) -> str:
+    """Rows with a typed key (_k) and readable stamp (_ts), one per (key, stamp)."""
+    k, ts = int_sql(key), stamp_sql("created_at")
+    ties = ", ".join(f"{c} DESC NULLS LAST" for c in columns)
+    return (f"SELECT * EXCLUDE (_rn) FROM (SELECT b.*, {k} AS _k, {ts} AS _ts, ROW_NUMBER() OVER ("
+            f"PARTITION BY {k}, {ts} ORDER BY {ties}) AS _rn FROM {table} b "
+            f"WHERE {k} IS NOT NULL AND {ts} IS NOT NULL) WHERE _rn = 1")
+
+
+_HOST_STAMPS_SQL = (
+    f"SELECT _k AS host_id, host_name, {date_sql('host_since')} AS host_since, is_superhost, "
+    f"{int_sql('response_rate')} AS response_rate, {first_token_sql('host_name')} AS hosts_firstname, "
+    f"_ts AS last_updated FROM ({_per_stamp_sql('bronze_hosts', 'host_id', HOST_COLUMNS)})")
+_HOST_OPENINGS_SQL = (
+    f"SELECT * EXCLUDE (_opens) FROM (SELECT *, (LAG(last_updated) OVER w IS NULL) OR "
+    + " OR ".join(f"({c} IS DISTINCT FROM LAG({c}) OVER w)" for c in HOSTS.tracked)
+    + f" AS _opens FROM ({_HOST_STAMPS_SQL}) WINDOW w AS (PARTITION BY host_id ORDER BY last_updated)) WHERE _opens")
+HOST_HISTORY_SQL = (
+    "SELECT host_id, host_name, host_since, is_superhost, response_rate, hosts_firstname, last_updated, "
+    "DENSE_RANK() OVER (ORDER BY host_id) AS Dim_HostingsKey, last_updated AS StartDate, "
+    "LEAD(last_updated) OVER (PARTITION BY host_id ORDER BY last_updated) AS EndDate, "
+    "LEAD(last_updated) OVER (PARTITION BY host_id ORDER BY last_updated) IS NULL AS isActive "
+    f"FROM ({_HOST_OPENINGS_SQL})")
+DIMENSION_AS_OF_SQL = (
+    "SELECT host_id, host_name, host_since, is_superhost, response_rate, hosts_firstname, Dim_HostingsKey "
+    f"FROM ({HOST_HISTORY_SQL}) WHERE StartDate <= TIMESTAMP '{AS_OF}' "
+    f"AND (EndDate IS NULL OR TIMESTAMP '{AS_OF}' < EndDate)")
+VERSION_CHURN_SQL = (
+    "SELECT host_id, versions, first_start, last_start, "
+    "CAST(ROW_NUMBER() OVER (ORDER BY versions DESC, host_id) AS INTEGER) AS rank FROM ("
+    "SELECT host_id, COUNT(*) AS versions, MIN(StartDate) AS first_start, MAX(StartDate) AS last_start "
+    f"FROM ({HOST_HISTORY_SQL}) GROUP BY 1 ORDER BY versions DESC, host_id LIMIT {CHURN_TOP})")
+_PRICE_STAMPS_SQL = (f"SELECT _k AS listing_id, {int_sql('price_per_night')} AS price_per_night, _ts AS stamp "
+                     f"FROM ({_per_stamp_sql('bronze_listings', 'listing_id', LISTING_COLUMNS)})")
+LISTING_PRICE_HISTORY_SQL = (
+    "SELECT listing_id, price_per_night, stamp AS valid_from, "
+    "LEAD(stamp) OVER (PARTITION BY listing_id ORDER BY stamp) AS valid_to FROM ("
+    "SELECT * FROM (SELECT *, (LAG(stamp) OVER w IS NULL) OR (price_per_night IS DISTINCT FROM "
+    f"LAG(price_per_night) OVER w) AS _opens FROM ({_PRICE_STAMPS_SQL}) "
+    "WINDOW w AS (PARTITION BY listing_id ORDER BY stamp)) WHERE _opens)")
+POINT_IN_TIME_SQL = (
+    f"WITH bk AS (SELECT booking_id, {int_sql('listing_id')} AS listing_id, {stamp_sql('created_at')} AS t "
+    f"FROM ({latest_sql('bronze_bookings', 'booking_id', BOOKING_COLUMNS)}) WHERE {stamp_sql('created_at')} IS NOT NULL), "
+    f"ls AS (SELECT _k AS lid, _ts AS ts, {int_sql('price_per_night')} AS price_then, {int_sql('host_id')} AS host_id_then "
+    f"FROM ({_per_stamp_sql('bronze_listings', 'listing_id', LISTING_COLUMNS)})), "
+    f"hs AS (SELECT _k AS hid, _ts AS ts, is_superhost AS superhost_then "
+    f"FROM ({_per_stamp_sql('bronze_hosts', 'host_id', HOST_COLUMNS)})), "
+    "bl AS (SELECT bk.*, ls.price_then, ls.host_id_then FROM bk ASOF LEFT JOIN ls ON bk.listing_id = ls.lid AND bk.t >= ls.ts) "
+    "SELECT bl.booking_id, bl.listing_id, bl.price_then, bl.host_id_then, hs.superhost_then "
+    "FROM bl ASOF LEFT JOIN hs ON bl.host_id_then = hs.hid AND bl.t >= hs.ts")

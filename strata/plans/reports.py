@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.stamps import DEFAULT_RUN_TS
 from strata.operators.scd2 import active_versions
-from strata.plans.gold import Gold, build_gold
+from strata.plans.gold import DIM_BOOKINGS_SQL, DIM_HOSTS_SQL, DIM_PROPERTIES_SQL, FACT_SQL, Gold, build_gold
 
 
 def _bookings_with_keys(gold: Gold, *columns: str) -> DataFrame:
@@ -155,3 +155,44 @@ def approx_active_listings_by_month(spark: SparkSession, data_dir: str) -> DataF
 def approx_amount_percentiles_by_stay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile amounts per stay label."""
     return approx_amount_percentiles(_bookings_dim(spark, data_dir))
+
+
+# -- reference SQL (DuckDB, over the landed tables) ---------------------------------
+_STAR_SQL = (f"FROM ({FACT_SQL}) f LEFT JOIN ({DIM_BOOKINGS_SQL}) b ON f.Dim_BookingKey = b.Dim_BookingKey "
+             f"LEFT JOIN ({DIM_HOSTS_SQL}) h ON f.Dim_HostingsKey = h.Dim_HostingsKey "
+             f"LEFT JOIN ({DIM_PROPERTIES_SQL}) p ON f.Dim_PropertiesKey = p.Dim_PropertiesKey")
+
+REVENUE_BY_SUPERHOST_STAY_SQL = (
+    "SELECT h.is_superhost, b.booking_details, COUNT(*) AS bookings, "
+    f"CAST(SUM(b.booking_amount) AS BIGINT) AS revenue {_STAR_SQL} GROUP BY 1, 2")
+
+BOOKINGS_BY_BEDROOMS_SQL = (
+    "SELECT p.bedrooms, COUNT(*) AS bookings, CAST(SUM(b.nights_booked) AS BIGINT) AS nights, "
+    f"CAST(SUM(b.booking_amount) AS BIGINT) AS revenue {_STAR_SQL} GROUP BY 1")
+
+HOST_PORTFOLIO_SQL = (
+    f"WITH h AS ({DIM_HOSTS_SQL}), "
+    f"l AS (SELECT host_id, COUNT(*) AS n FROM ({DIM_PROPERTIES_SQL}) WHERE host_id IS NOT NULL GROUP BY 1), "
+    f"s AS (SELECT f.Dim_HostingsKey, COUNT(*) AS n, SUM(b.nights_booked) AS nights, SUM(b.booking_amount) AS revenue "
+    f"FROM ({FACT_SQL}) f JOIN ({DIM_BOOKINGS_SQL}) b ON f.Dim_BookingKey = b.Dim_BookingKey "
+    f"WHERE f.Dim_HostingsKey IS NOT NULL GROUP BY 1) "
+    "SELECT h.host_id, CAST(COALESCE(l.n, 0) AS BIGINT) AS listings, CAST(COALESCE(s.n, 0) AS BIGINT) AS bookings, "
+    "CAST(COALESCE(s.nights, 0) AS BIGINT) AS nights, CAST(COALESCE(s.revenue, 0) AS BIGINT) AS revenue "
+    "FROM h LEFT JOIN l ON h.host_id = l.host_id LEFT JOIN s ON h.Dim_HostingsKey = s.Dim_HostingsKey")
+
+MONTHLY_REVENUE_SQL = (
+    "SELECT CAST(date_trunc('month', booking_date) AS DATE) AS month, COUNT(*) AS bookings, "
+    "CAST(SUM(nights_booked) AS BIGINT) AS nights, CAST(SUM(booking_amount) AS BIGINT) AS revenue, "
+    "CAST(SUM(cleaning_fee) AS BIGINT) AS cleaning_fees, CAST(SUM(service_fee) AS BIGINT) AS service_fees "
+    f"FROM ({DIM_BOOKINGS_SQL}) GROUP BY 1")
+
+LISTING_NIGHTS_BY_MONTH_SQL = (
+    "SELECT listing_id, CAST(date_trunc('month', booking_date) AS DATE) AS month, COUNT(*) AS bookings, "
+    f"CAST(SUM(nights_booked) AS BIGINT) AS nights FROM ({DIM_BOOKINGS_SQL}) "
+    "WHERE listing_id IS NOT NULL AND booking_date IS NOT NULL GROUP BY 1, 2")
+
+ORPHAN_BOOKINGS_SQL = (
+    f"SELECT booking_id, listing_id, 'null_listing' AS reason FROM ({DIM_BOOKINGS_SQL}) WHERE listing_id IS NULL "
+    f"UNION ALL SELECT booking_id, listing_id, 'unknown_listing' FROM ({DIM_BOOKINGS_SQL}) b "
+    f"WHERE listing_id IS NOT NULL AND listing_id NOT IN (SELECT listing_id FROM ({DIM_PROPERTIES_SQL}) "
+    "WHERE listing_id IS NOT NULL)")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.casts import cast_date_columns, cast_int_columns
+from strata.functions.sql_rules import date_sql, first_token_sql, int_sql, silver_bookings_sql, silver_hosts_sql, silver_listings_sql
 from strata.functions.stamps import DEFAULT_RUN_TS, load_timestamp
 from strata.functions.stays import stay_bucket
 from strata.functions.text import first_token
@@ -91,3 +92,14 @@ def silver_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed listings snapshot written to silver.listings and read back."""
     return _silver_job(spark, data_dir, "listings")
+
+
+# -- reference SQL (DuckDB, over the landed tables) ---------------------------------
+SILVER_BOOKINGS_SQL = silver_bookings_sql("SELECT * FROM bronze_bookings")
+SILVER_HOSTS_SQL = silver_hosts_sql("SELECT * FROM bronze_hosts", key=int_sql("host_id"))
+SILVER_LISTINGS_SQL = silver_listings_sql("SELECT * FROM bronze_listings")
+HOST_LAYOUT_SQL = (f"SELECT {int_sql('host_id')} AS host_id, {first_token_sql('host_name')} AS hosts_firstname, "
+                   f"host_name, {date_sql('host_since')} AS host_since, is_superhost, "
+                   f"{int_sql('response_rate')} AS response_rate, {date_sql('created_at')} AS created_at "
+                   "FROM bronze_hosts")
+HOST_LAYOUT_RENAMED_SQL = f"SELECT * RENAME (host_name AS hosts_fullname) FROM ({HOST_LAYOUT_SQL})"

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType
 
 from strata.functions.casts import cast_date_columns, cast_int_columns, convert_to_schema, lenient_int, trim_ws
+from strata.functions.sql_rules import (BOOKING_COLUMNS, HOST_COLUMNS, LISTING_COLUMNS, RUN_TS_SQL, date_sql,
+                                        first_token_sql, int_sql, latest_sql, silver_bookings_sql,
+                                        silver_hosts_sql, stamp_sql, stay_sql, trim_sql)
 from strata.functions.stamps import DEFAULT_RUN_TS, load_timestamp
 from strata.functions.stays import stay_bucket
 from strata.functions.text import first_token
@@ -195,3 +198,37 @@ def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of every column of the three bronze tables."""
     return profile({name: read_table(spark, data_dir, name) for name in BRONZE_COLUMNS})
 
+
+
+# -- reference SQL (DuckDB, over the landed tables) ---------------------------------
+BOOKINGS_WITHOUT_STAMP_SQL = "SELECT * EXCLUDE (created_at) FROM bronze_bookings"
+HOST_FIRST_NAMES_SQL = f"SELECT host_id, host_name, {first_token_sql('host_name')} AS hosts_firstname FROM bronze_hosts"
+BOOKING_STAY_LABELS_SQL = (f"SELECT booking_id, {int_sql('nights_booked')} AS nights_booked, "
+                           f"{stay_sql(int_sql('nights_booked'))} AS booking_details FROM bronze_bookings")
+STAMPED_LISTINGS_SQL = f"SELECT *, {RUN_TS_SQL} AS last_updated FROM bronze_listings"
+LISTINGS_INT_TYPED_SQL = ("SELECT " + ", ".join(
+    f"{int_sql(c)} AS {c}" if c in LISTING_INTS else c for c in LISTING_COLUMNS) + " FROM bronze_listings")
+HOSTS_DATE_TYPED_SQL = ("SELECT " + ", ".join(
+    f"{date_sql(c)} AS {c}" if c in ("host_since", "created_at") else c for c in HOST_COLUMNS) + " FROM bronze_hosts")
+BOOKINGS_TO_SINK_SCHEMA_SQL = ("SELECT " + ", ".join(
+    f"{int_sql(c)} AS {c}" if c in ("listing_id", "nights_booked") else
+    f"{date_sql(c)} AS {c}" if c == "booking_date" else c for c in BOOKING_COLUMNS) + " FROM bronze_bookings")
+DISTINCT_HOSTS_SQL = "SELECT DISTINCT * FROM bronze_hosts"
+LATEST_HOSTS_SQL = (f"SELECT _k AS host_id, host_name, host_since, is_superhost, response_rate, created_at "
+                    f"FROM ({latest_sql('bronze_hosts', int_sql('host_id'), HOST_COLUMNS)})")
+RECENT_BOOKINGS_SQL = (f"SELECT * FROM bronze_bookings WHERE {stamp_sql('created_at')} > "
+                       f"TIMESTAMP '{INCREMENTAL_MARK}'")
+HOSTS_MARK_SQL = (f"SELECT COALESCE(MAX({stamp_sql('created_at')}), TIMESTAMP '1800-01-01 00:00:00') AS last_load, "
+                  "COUNT(*) AS rows_seen FROM bronze_hosts")
+BOOKING_KEYS_SQL = ("SELECT booking_id, 1000 + ROW_NUMBER() OVER (ORDER BY booking_id) AS sk FROM "
+                    "(SELECT DISTINCT booking_id FROM bronze_bookings WHERE booking_id IS NOT NULL)")
+OPENED_HOST_VERSIONS_SQL = (f"SELECT *, {RUN_TS_SQL} AS StartDate, CAST(NULL AS TIMESTAMP) AS EndDate, "
+                            f"TRUE AS isActive FROM ({silver_hosts_sql('SELECT * FROM bronze_hosts', key=int_sql('host_id'))})")
+SILVER_BOOKINGS_PREVIEW_SQL = (
+    f"SELECT * FROM ({silver_bookings_sql('SELECT * FROM bronze_bookings')}) ORDER BY booking_id NULLS LAST, "
+    "listing_id NULLS LAST, booking_date NULLS LAST, nights_booked NULLS LAST, booking_amount NULLS LAST, "
+    "cleaning_fee NULLS LAST, service_fee NULLS LAST, booking_details NULLS LAST, last_updated NULLS LAST LIMIT 20")
+BRONZE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{c}' AS column_name, COUNT(*) AS rows, COUNT(*) - COUNT({c}) AS nulls, "
+    f"COUNT(*) FILTER (WHERE {trim_sql(c)} = '') AS blanks, COUNT(DISTINCT {c}) AS distinct_values FROM {table}"
+    for table, columns in BRONZE_COLUMNS.items() for c in columns)
