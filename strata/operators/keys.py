@@ -6,6 +6,7 @@ Keys are ``base + rank`` of the business key in ascending order. A global
 Instead the rows are range-partitioned and sorted by the business key, each
 row's position inside its partition is taken, and the partition sizes (one
 small row per partition) are summed into offsets that are broadcast back.
+The partition count, not the data, bounds what reaches the driver.
 
 Range boundaries come from sampling, so the partitioned rows are checkpointed
 before they are counted: counts and positions then describe the same data,
@@ -14,7 +15,7 @@ and the lineage is cut (a lost executor re-reads the checkpoint).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.session import shared_dir
@@ -34,11 +35,15 @@ def assign_dense_keys(df: DataFrame, order_column: str, key_column: str,
               .withColumn("_seq", F.monotonically_increasing_id())
               .checkpoint(eager=True))
     part = F.shiftright(F.col("_seq"), _POS_BITS)
-    sizes = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition: a bounded table, safe to order in one task and broadcast.
-    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
-    keyed = ranged.join(F.broadcast(offsets), part == F.col("_part"))
+    # One small row per partition: the sizes are metadata, bounded by the
+    # partition count, so they are summed on the driver and broadcast back.
+    sizes = sorted(tuple(r) for r in ranged.groupBy(part.alias("_part")).count().collect())
+    offsets, before = [], 0
+    for number, rows in sizes:
+        offsets.append((number, before))
+        before += rows
+    table = spark.createDataFrame(offsets, "_part long, _before long")
+    keyed = ranged.join(F.broadcast(table), part == F.col("_part"))
     key = F.lit(base).cast("bigint") + F.col("_before") + F.col("_seq").bitwiseAND(F.lit(_POS_MASK)) + 1
     return keyed.withColumn(key_column, key.cast("bigint")).drop("_seq", "_part", "_before")
 
