@@ -29,9 +29,14 @@ def as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space stripped by the rules: space, tab, line feed, carriage return,
+# vertical tab and form feed.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+
 def trim_ws(c: Column | str) -> Column:
     """Strip leading and trailing white space (not only U+0020)."""
-    return F.regexp_replace(as_col(c), r"^\s+|\s+$", "")
+    return F.trim(as_col(c), F.lit(WHITE_SPACE))
 
 
 def lenient_int(c: Column | str) -> Column:
@@ -44,7 +49,8 @@ def lenient_int(c: Column | str) -> Column:
     text = trim_ws(c)
     whole = F.regexp_extract(text, r"^([+-]?[0-9]*)", 1)
     digits = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
-    return F.when(text.rlike(INT_SHAPE), digits.try_cast("int"))
+    # Plain integers take Spark's own cast; only the rest meets the regex.
+    return F.coalesce(text.try_cast("int"), F.when(text.rlike(INT_SHAPE), digits.try_cast("int")))
 
 
 def lenient_date(c: Column | str) -> Column:
@@ -57,7 +63,10 @@ def lenient_date(c: Column | str) -> Column:
 
     stamp = F.try_make_timestamp_ntz(part(1, "0"), part(2, "1"), part(3, "1"),
                                      F.lit(0), F.lit(0), F.lit(0))
-    return F.when(text.rlike(DATE_SHAPE), stamp.cast("date"))
+    # Inside the accepted shape Spark's own cast agrees wherever it succeeds; the
+    # parts are assembled only for what it leaves (a time after yyyy or yyyy-m,
+    # impossible dates).
+    return F.when(text.rlike(DATE_SHAPE), F.coalesce(text.try_cast("date"), stamp.cast("date")))
 
 
 def read_stamp(c: Column | str) -> Column:

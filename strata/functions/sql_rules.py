@@ -14,7 +14,7 @@ RUN_TS_SQL = "TIMESTAMP '2026-01-01 00:00:00'"
 
 
 def trim_sql(x: str) -> str:
-    return rf"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+    return f"trim({x}, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))"
 
 
 def int_sql(x: str) -> str:

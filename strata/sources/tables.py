@@ -19,9 +19,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy work at least one task per core.
+
+    A table stored as a few large row groups scans in as few tasks; those rows
+    are then spread round-robin over the session's default parallelism. A
+    table with enough splits (any table at cluster scale) is left as it is."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table, ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
 def bronze(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
