@@ -3,15 +3,17 @@
 Every check is a conditional aggregate; nothing is collected. Overlapping
 versions are counted with a sweep instead of a self-join: each version's start
 is an event that counts the versions of the same key still open at that
-instant, so no pair of versions is ever materialised.
+instant, so no pair of versions is ever materialised. The sweep is a running
+sum range-partitioned on (key, time), so no key is confined to one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.scd2 import ACTIVE, END, START
+from strata.operators.sequence import running_sum
 
 
 def _rows(table: str, counts: dict) -> DataFrame:
@@ -31,9 +33,8 @@ def overlapping_pairs(dim: DataFrame, key: str) -> DataFrame:
     ends = (dim.where(F.col(key).isNotNull() & F.col(END).isNotNull())
             .select(key, F.col(END).alias("t"), F.lit(-1).alias("d"), F.lit(0).alias("is_start")))
     # At equal instants ends come first: [a, t) and [t, b) do not overlap.
-    order = Window.partitionBy(key).orderBy("t", "is_start").rowsBetween(Window.unboundedPreceding, -1)
-    open_before = starts.unionByName(ends).withColumn("open", F.coalesce(F.sum("d").over(order), F.lit(0)))
-    return open_before.where(F.col("is_start") == 1).agg(F.sum("open").alias("v"))
+    events = running_sum(starts.unionByName(ends), key, ["t", "is_start"], "d", "open", inclusive=False)
+    return events.where(F.col("is_start") == 1).agg(F.sum("open").alias("v"))
 
 
 def dimension_checks(dim: DataFrame, table: str, key: str, surrogate: str) -> DataFrame:

@@ -137,16 +137,17 @@ def one_per_key(source: DataFrame, spec: DimensionSpec) -> DataFrame:
                            else F.col(f"_best.{c}").alias(c) for c in source.columns])
 
 
-def initial_load(source: DataFrame, spec: DimensionSpec, run_ts) -> DataFrame:
-    """Every source key becomes one active version keyed 1..n in key order."""
-    src = one_per_key(_guard_keys(source, spec), spec)
+def initial_load(source: DataFrame, spec: DimensionSpec, run_ts, unique: bool = False) -> DataFrame:
+    """Every source key becomes one active version keyed 1..n in key order.
+    ``unique`` says the source already has one row per key."""
+    src = _guard_keys(source, spec) if unique else one_per_key(_guard_keys(source, spec), spec)
     keyed = assign_dense_keys(src, spec.business_key, spec.surrogate_key, base=0)
     out = validity_columns(keyed, run_ts)
     return out.select(*dimension_schema(source.schema, spec).fieldNames())
 
 
 def merge(target: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts,
-          backdated_from=None) -> DataFrame:
+          backdated_from=None, unique: bool = False) -> DataFrame:
     """The whole dimension after applying ``source`` at ``run_ts``.
 
     Per business key: source only -> new version with a new key; source older
@@ -163,7 +164,8 @@ def merge(target: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts,
     columns = dimension_schema(source.schema, spec).fieldNames()
     data_columns = [c for c in columns if c not in spec.version_columns]
 
-    src = one_per_key(_guard_keys(source.where(F.col(spec.change_column) > ts_literal(mark)), spec), spec)
+    fresh_rows = _guard_keys(source.where(F.col(spec.change_column) > ts_literal(mark)), spec)
+    src = fresh_rows if unique else one_per_key(fresh_rows, spec)
     t, s = active_versions(target).alias("t"), src.alias("s")
     joined = t.join(s, F.col(f"t.{spec.business_key}") == F.col(f"s.{spec.business_key}"), "full_outer")
 

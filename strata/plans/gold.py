@@ -94,14 +94,15 @@ def load_source(bronze_df: DataFrame, entity: str, run_ts=DEFAULT_RUN_TS,
 
 
 def load_dimension(lake: Lake, source: DataFrame, spec: DimensionSpec, run_ts,
-                   backdated_from=None) -> DataFrame:
+                   backdated_from=None, unique: bool = False) -> DataFrame:
     """First load when the stored dimension is absent, else a type 2 merge.
-    The mark is read from the stored dimension, never from memory."""
+    The mark is read from the stored dimension, never from memory. ``unique``
+    says the source already holds one row per business key."""
     if lake.exists(spec.database, spec.table):
         target = lake.read(spec.database, spec.table)
-        result = scd2.merge(target, source, spec, run_ts, backdated_from)
+        result = scd2.merge(target, source, spec, run_ts, backdated_from, unique=unique)
     else:
-        result = scd2.initial_load(source, spec, run_ts)
+        result = scd2.initial_load(source, spec, run_ts, unique=unique)
     return lake.overwrite(result, spec.database, spec.table)
 
 
@@ -118,7 +119,8 @@ def build_dimension(lake: Lake, bronze_df: DataFrame, entity: str, run_ts=DEFAUL
     spec = SPECS[entity]
     seen = Observation(f"null_keys_{entity}")
     observed = bronze_df.observe(seen, F.count(F.when(business_key(entity).isNull(), 1)).alias("n"))
-    table = load_dimension(lake, load_source(observed, entity, run_ts), spec, run_ts, backdated_from)
+    table = load_dimension(lake, load_source(observed, entity, run_ts), spec, run_ts, backdated_from,
+                           unique=True)
     try:
         null_keys = int(seen.get.get("n", 0))
     except Exception:
