@@ -33,12 +33,11 @@ def changed_since(df: DataFrame, stamp_text: str, mark) -> DataFrame:
             .where(read_stamp(stamp_text) > ts_literal(mark_dt)))
 
 
-def high_water_mark(df: DataFrame | None, stamp: Column | None = None) -> DataFrame:
+def high_water_mark(df: DataFrame | None, stamp: Column | None = None, spark=None) -> DataFrame:
     """One row: ``last_load`` = latest readable stamp (sentinel when none) and
-    ``rows_seen``. ``df=None`` stands for an absent table."""
+    ``rows_seen``. ``df=None`` stands for an absent table (give ``spark``)."""
     sentinel = ts_literal(SENTINEL_TS)
     if df is None:
-        spark = _active_session()
         return spark.range(1).select(sentinel.alias("last_load"), F.lit(0).cast("bigint").alias("rows_seen"))
     return df.agg(F.coalesce(F.max(stamp), sentinel).alias("last_load"),
                   F.count(F.lit(1)).alias("rows_seen"))
@@ -52,12 +51,4 @@ def mark_value(df: DataFrame | None, stamp: Column) -> dt.datetime:
     return SENTINEL_TS if value is None else value
 
 
-def _active_session():
-    from pyspark.sql import SparkSession
-    spark = SparkSession.getActiveSession()
-    if spark is None:
-        raise RuntimeError("no active Spark session")
-    return spark
-
-
 __all__ = ["STAMP_FORMAT", "incremental_filter", "changed_since", "high_water_mark", "mark_value"]

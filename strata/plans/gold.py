@@ -28,7 +28,7 @@ from strata.operators.dedupe import latest_per_key
 from strata.operators.scd2 import DimensionSpec, active_versions
 from strata.operators.upsert import scd1_upsert
 from strata.plans.silver import TYPERS
-from strata.session import new_run_dir
+from strata.session import new_run_dir, run_concurrently
 from strata.sources.csv_lines import csv_records
 from strata.sources.lake import Lake
 from strata.sources.tables import bronze, read_table
@@ -162,8 +162,10 @@ class Gold:
 def build_gold(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS, lake: Lake | None = None) -> Gold:
     """First load of the three dimensions and the fact from the bronze tables."""
     lake = lake or Lake(spark, new_run_dir(spark, "gold"))
-    builds = {e: build_dimension(lake, bronze(spark, data_dir, e), e, run_ts)
-              for e in ("hosts", "listings", "bookings")}
+    entities = ("hosts", "listings", "bookings")
+    done = run_concurrently([lambda e=e: build_dimension(lake, bronze(spark, data_dir, e), e, run_ts)
+                             for e in entities])
+    builds = dict(zip(entities, done))
     fact = refresh_fact(lake, build_fact(builds["bookings"].table, builds["listings"].table,
                                          builds["hosts"].table))
     return Gold(lake, builds["bookings"].table, builds["listings"].table, builds["hosts"].table,
@@ -208,11 +210,13 @@ def apply_feeds(lake: Lake, lines: DataFrame, run_ts, feed_urls: dict | None = N
     """Merge each entity's feed records into its stored dimension (all three
     before any fact work). Returns the dimensions after the load."""
     urls = feed_urls or FEED_URLS
-    dims = {}
-    for entity in ("hosts", "listings", "bookings"):
+    entities = ("hosts", "listings", "bookings")
+
+    def merge_one(entity: str) -> DataFrame:
         source = load_source(csv_records(lines, urls[entity]), entity, run_ts)
-        dims[entity] = load_dimension(lake, source, SPECS[entity], run_ts)
-    return dims
+        return load_dimension(lake, source, SPECS[entity], run_ts, unique=True)
+
+    return dict(zip(entities, run_concurrently([lambda e=e: merge_one(e) for e in entities])))
 
 
 @dataclass

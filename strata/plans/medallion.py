@@ -13,6 +13,7 @@ from strata.functions.stamps import DEFAULT_RUN_TS
 from strata.plans.gold import FACT_TABLE, build_dimension, build_fact, refresh_fact
 from strata.plans.ingest import ingest
 from strata.plans.silver import write_silver
+from strata.session import run_concurrently
 from strata.sources.lake import Lake
 
 ENTITIES = ("bookings", "hosts", "listings")
@@ -33,21 +34,19 @@ def run(spark: SparkSession, manifest: DataFrame, lines: DataFrame, root: str,
     lake = Lake(spark, root)
     landed = ingest(spark, manifest, lines, root)
     lake.overwrite(landed.audit(), "bronze", "_ingest_audit")
-    counts = []
-    bronze = {}
-    for entity in ENTITIES:
-        bronze[entity] = bronze_folder(spark, root, entity)
-        counts.append(("bronze", entity, bronze[entity].count()))
-    for entity in ENTITIES:
-        counts.append(("silver", entity, write_silver(lake, entity, bronze[entity], run_ts).count()))
-    dims = {}
-    for entity in ("hosts", "listings", "bookings"):
-        dims[entity] = build_dimension(lake, bronze[entity], entity, run_ts).table
-        counts.append(("gold", DIMENSIONS[entity], dims[entity].count()))
+    bronze = {e: bronze_folder(spark, root, e) for e in ENTITIES}
+    counts = [("bronze", e, n) for e, n in
+              zip(ENTITIES, run_concurrently([lambda e=e: bronze[e].count() for e in ENTITIES]))]
+    silver = run_concurrently([lambda e=e: write_silver(lake, e, bronze[e], run_ts).count() for e in ENTITIES])
+    counts += [("silver", e, n) for e, n in zip(ENTITIES, silver)]
+    built = run_concurrently([lambda e=e: build_dimension(lake, bronze[e], e, run_ts).table for e in ENTITIES])
+    dims = dict(zip(ENTITIES, built))
+    counts += [("gold", DIMENSIONS[e], dims[e].count()) for e in ENTITIES]
     fact = refresh_fact(lake, build_fact(dims["bookings"], dims["listings"], dims["hosts"]))
     counts.append(("gold", FACT_TABLE, fact.count()))
     gold_tables = {DIMENSIONS[e]: dims[e] for e in ENTITIES}
     gold_tables[FACT_TABLE] = fact
-    for name, table in gold_tables.items():
-        counts.append(("warehouse", name, lake.publish(table, "warehouse", name).count()))
+    published = run_concurrently([lambda n=n, t=t: lake.publish(t, "warehouse", n).count()
+                                  for n, t in gold_tables.items()])
+    counts += [("warehouse", n, c) for n, c in zip(gold_tables, published)]
     return spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")

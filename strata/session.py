@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -64,3 +66,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the shared folder for one job run."""
     return f"{shared_dir(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(tasks: Sequence[Callable[[], object]], limit: int = 4) -> list:
+    """Run independent driver-side job chains at the same time and return their
+    results in order. Spark schedules the jobs of all threads together, so
+    small stages of one chain fill cores another chain leaves idle."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(limit, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]

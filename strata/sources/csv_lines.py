@@ -68,10 +68,8 @@ def balanced(line: Column) -> Column:
     return ~line.contains('"') | line.rlike(BALANCED)
 
 
-def parse_header(header_line: str | None) -> list[str]:
+def parse_header(spark, header_line: str | None) -> list[str]:
     """Column names of a header line, by the same rules as the records."""
-    from pyspark.sql import SparkSession
-    spark = SparkSession.getActiveSession()
     row = spark.range(1).select(field_values(raw_fields(F.lit(header_line))).alias("h")).first()
     return [str(v) for v in row["h"]]
 
@@ -95,7 +93,7 @@ def file_header(lines: DataFrame, rel_url: str) -> tuple[int | None, str | None]
 
 def file_lines(lines: DataFrame, rel_url: str, header_no: int, header_line: str) -> DataFrame:
     """One file's lines, each with its kind and parsed values."""
-    names = parse_header(header_line)
+    names = parse_header(lines.sparkSession, header_line)
     mine = lines.where(F.col("rel_url") == F.lit(rel_url))
     kind = classify(F.col("line"), F.col("line_no") == F.lit(header_no), F.lit(header_line), F.lit(len(names)))
     return mine.withColumn("kind", kind).withColumn("expected_fields", F.lit(len(names)))
@@ -112,7 +110,7 @@ def csv_records(lines: DataFrame, rel_url: str) -> DataFrame:
 
 
 def records_of(lines: DataFrame, rel_url: str, header_no: int, header_line: str) -> DataFrame:
-    names = parse_header(header_line)
+    names = parse_header(lines.sparkSession, header_line)
     classified = file_lines(lines, rel_url, header_no, header_line)
     values = field_values(raw_fields(F.col("line")))
     good = classified.where(F.col("kind") == RECORD).select(values.alias("_v"))
