@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 
 from compare import duck, same_bag
-from strata.plans import gold, history, reports, silver, steps
+from strata.plans import arrivals, gold, history, reports, silver, steps
 from strata.sources import manifest
 
 CASES = {
+    "late_bookings": (arrivals.late_bookings, arrivals.LATE_BOOKINGS_SQL),
+    "booking_revisions": (arrivals.booking_revisions, arrivals.BOOKING_REVISIONS_SQL),
     "revenue_by_superhost_stay": (reports.revenue_by_superhost_stay, reports.REVENUE_BY_SUPERHOST_STAY_SQL),
     "star_query": (reports.star_query, reports.BOOKINGS_BY_BEDROOMS_SQL),
     "host_portfolio": (reports.host_portfolio, reports.HOST_PORTFOLIO_SQL),
