@@ -42,6 +42,12 @@ class DimensionSpec:
     change_column: str = "last_updated"
     table: str | None = None
     database: str = "gold"
+    #: Stored as this many hash buckets of the business key (0: one folder);
+    #: an incremental load then rewrites only the buckets it touches.
+    buckets: int = 0
+
+    def bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.business_key)), F.lit(self.buckets)).cast("int")
 
     @property
     def version_columns(self) -> tuple[str, str, str, str]:
@@ -146,21 +152,29 @@ def initial_load(source: DataFrame, spec: DimensionSpec, run_ts, unique: bool =
     return out.select(*dimension_schema(source.schema, spec).fieldNames())
 
 
+def target_stats(target: DataFrame, spec: DimensionSpec) -> tuple:
+    """(latest change stamp, largest surrogate key) of a stored dimension."""
+    row = target.agg(F.max(spec.change_column), F.max(spec.surrogate_key)).first()
+    return row[0], row[1]
+
+
 def merge(target: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts,
-          backdated_from=None, unique: bool = False) -> DataFrame:
+          backdated_from=None, unique: bool = False, stats: tuple | None = None) -> DataFrame:
     """The whole dimension after applying ``source`` at ``run_ts``.
 
     Per business key: source only -> new version with a new key; source older
     than the active version -> target kept; a tracked column differs -> the
     active version closes at ``run_ts`` and a version with the source values
     and the same key opens; equal -> target kept; target only -> kept.
+
+    ``stats`` gives the whole dimension's (mark, largest key) when ``target``
+    holds only part of it (the buckets a load touches).
     """
     spark = source.sparkSession
     shared_dir(spark)
-    stats = target.agg(F.max(spec.change_column).alias("mark"),
-                       F.max(spec.surrogate_key).alias("top")).first()
-    mark = backdated_from if backdated_from is not None else (stats["mark"] or SENTINEL_TS)
-    top = int(stats["top"] or 0)
+    latest, largest = stats if stats is not None else target_stats(target, spec)
+    mark = backdated_from if backdated_from is not None else (latest or SENTINEL_TS)
+    top = int(largest or 0)
     columns = dimension_schema(source.schema, spec).fieldNames()
     data_columns = [c for c in columns if c not in spec.version_columns]
 

@@ -22,7 +22,7 @@ from strata.functions.casts import lenient_int, read_stamp
 from strata.functions.sql_rules import (BOOKING_COLUMNS, HOST_COLUMNS, LISTING_COLUMNS, first_load_sql,
                                         int_sql, latest_sql, silver_bookings_sql, silver_hosts_sql,
                                         silver_listings_sql)
-from strata.functions.stamps import DEFAULT_RUN_TS
+from strata.functions.stamps import DEFAULT_RUN_TS, ts_literal
 from strata.operators import scd2
 from strata.operators.dedupe import latest_per_key
 from strata.operators.scd2 import DimensionSpec, active_versions
@@ -30,7 +30,7 @@ from strata.operators.upsert import scd1_upsert
 from strata.plans.silver import TYPERS
 from strata.session import new_run_dir, run_concurrently
 from strata.sources.csv_lines import csv_records
-from strata.sources.lake import Lake
+from strata.sources.lake import BUCKET, Lake
 from strata.sources.tables import bronze, read_table
 
 # Dimension definitions: business key, surrogate key and tracked columns.
@@ -44,7 +44,7 @@ PROPERTIES = DimensionSpec("listing_id", "Dim_PropertiesKey",
 BOOKINGS = DimensionSpec("booking_id", "Dim_BookingKey",
                          ("listing_id", "booking_date", "nights_booked", "booking_amount",
                           "cleaning_fee", "service_fee", "booking_details"),
-                         table="dim_bookings")
+                         table="dim_bookings", buckets=32)
 
 SPECS = {"hosts": HOSTS, "listings": PROPERTIES, "bookings": BOOKINGS}
 
@@ -98,6 +98,8 @@ def load_dimension(lake: Lake, source: DataFrame, spec: DimensionSpec, run_ts,
     """First load when the stored dimension is absent, else a type 2 merge.
     The mark is read from the stored dimension, never from memory. ``unique``
     says the source already holds one row per business key."""
+    if spec.buckets:
+        return _load_bucketed(lake, source, spec, run_ts, backdated_from, unique)
     if lake.exists(spec.database, spec.table):
         target = lake.read(spec.database, spec.table)
         result = scd2.merge(target, source, spec, run_ts, backdated_from, unique=unique)
@@ -106,6 +108,28 @@ def load_dimension(lake: Lake, source: DataFrame, spec: DimensionSpec, run_ts,
     return lake.overwrite(result, spec.database, spec.table)
 
 
+def _load_bucketed(lake: Lake, source: DataFrame, spec: DimensionSpec, run_ts, backdated_from,
+                   unique: bool) -> DataFrame:
+    """Load a dimension stored as hash buckets of its business key.
+
+    Only the buckets holding a key of the (mark-filtered) load are read,
+    merged and rewritten; the mark and the largest key still come from the
+    whole stored dimension (two columns of it)."""
+    db, name = spec.database, spec.table
+    if not lake.exists(db, name):
+        first = scd2.initial_load(source, spec, run_ts, unique=unique)
+        return lake.write_buckets(first.withColumn(BUCKET, spec.bucket_of()), db, name, spec.buckets)
+    stats = scd2.target_stats(lake.read(db, name), spec)
+    mark = backdated_from if backdated_from is not None else (stats[0] or scd2.SENTINEL_TS)
+    fresh = source.where(F.col(spec.change_column) > ts_literal(mark))
+    touched = sorted(r[0] for r in fresh.select(spec.bucket_of().alias("b")).distinct().collect())
+    if not touched:
+        return lake.read(db, name)
+    target = lake.read_buckets(db, name, touched)
+    merged = scd2.merge(target, source, spec, run_ts, backdated_from, unique=unique, stats=stats)
+    return lake.write_buckets(merged.withColumn(BUCKET, spec.bucket_of()), db, name, spec.buckets)
+
+
 @dataclass
 class DimensionBuild:
     table: DataFrame

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.sources import paths
 
 SUCCESS_MARKER = "_SUCCESS"
+#: Partition column of bucketed tables; readers never see it.
+BUCKET = "_bucket"
 
 
 class Lake:
@@ -83,7 +85,22 @@ class Lake:
         if location is None or location.rstrip("/").split(":", 1)[-1].lstrip("/") != \
                 path.rstrip("/").split(":", 1)[-1].lstrip("/"):
             self.register(db, name, path)
-        return self.spark.read.parquet(path)
+        return self._load(path)
+
+    def _load(self, path: str) -> DataFrame:
+        df = self.spark.read.parquet(path)
+        return df.drop(BUCKET) if BUCKET in df.columns else df
+
+    def read_buckets(self, db: str, name: str, buckets: list[int]) -> DataFrame:
+        """Rows of the listed buckets of a bucketed table (partition pruning
+        skips every other bucket folder)."""
+        path = self.current_path(db, name)
+        df = self.spark.read.parquet(path)
+        return df.where(df[BUCKET].isin(buckets)).drop(BUCKET)
+
+    def read_all(self, db: str, name: str) -> DataFrame:
+        """Every row, bucket column dropped (same as ``read``, without touching the catalog)."""
+        return self._load(self.current_path(db, name))
 
     # -- writes -----------------------------------------------------------
     def overwrite(self, df: DataFrame, db: str, name: str) -> DataFrame:
@@ -92,7 +109,7 @@ class Lake:
         path = self._next_path(db, name)
         df.write.mode("errorifexists").parquet(path)
         self.register(db, name, path)
-        return self.spark.read.parquet(path)
+        return self._load(path)
 
     def append(self, df: DataFrame, db: str, name: str) -> DataFrame:
         """Append rows, creating the table on the first append."""
@@ -107,7 +124,25 @@ class Lake:
         path = self.current_path(db, name)
         if path is None:
             raise LookupError(f"table {db}.{name} does not exist under {self.root}")
-        return self.spark.read.parquet(path)
+        return self._load(path)
+
+    def write_buckets(self, df: DataFrame, db: str, name: str, buckets: int) -> DataFrame:
+        """Write a table partitioned by ``df[BUCKET]``: a new version when the
+        table is absent, otherwise only the buckets present in ``df`` are
+        replaced (dynamic partition overwrite), the others stay as they are.
+
+        Each bucket is written by one task. Replacing buckets is not atomic
+        across buckets; a single writer is assumed."""
+        laid_out = df.repartition(buckets, BUCKET)
+        path = self.current_path(db, name)
+        if path is None:
+            path = self._next_path(db, name)
+            laid_out.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
+            self.register(db, name, path)
+        else:
+            (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BUCKET).parquet(path))
+        return self._load(path)
 
     def publish(self, df: DataFrame, db: str, name: str) -> DataFrame:
         """Create ``db.name`` as a new table from ``df`` (CREATE TABLE AS SELECT).

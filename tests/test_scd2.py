@@ -120,3 +120,28 @@ def test_overlap_counts_pairs(spark):
         "host_id int, StartDate timestamp, EndDate timestamp")
     # Host 1: [T1,T3) meets [T2,...) and [T2,...) meets [T3,...): 2 pairs. Host 2 touches only.
     assert overlapping_pairs(dim, "host_id").first()["v"] == 2
+
+
+def test_bucketed_dimension_matches_and_rewrites_only_touched(spark):
+    import dataclasses
+    import glob
+    import os
+    plain_lake = Lake(spark, tempfile.mkdtemp(prefix="plain-"))
+    bucket_lake = Lake(spark, tempfile.mkdtemp(prefix="bucketed-"))
+    bucketed = dataclasses.replace(SPEC, buckets=8)
+    first = load(spark, [(k, k % 7) for k in range(1, 200)], T1)
+    second = load(spark, [(3, 99), (150, None), (500, 1)], T2)
+    for lake, spec in ((plain_lake, SPEC), (bucket_lake, bucketed)):
+        load_dimension(lake, first, spec, T1)
+    folder = bucket_lake.current_path("gold", "dim_test")
+    before = {p: os.path.getmtime(p) for p in glob.glob(f"{folder}/_bucket=*/*.parquet")}
+    for lake, spec in ((plain_lake, SPEC), (bucket_lake, bucketed)):
+        load_dimension(lake, second, spec, T2)
+        load_dimension(lake, second, spec, T3)
+    assert versions(bucket_lake.read("gold", "dim_test")) == versions(plain_lake.read("gold", "dim_test"))
+    touched = {int(r[0]) for r in second.select(bucketed.bucket_of()).collect()}
+    for p, stamp in before.items():
+        bucket = int(p.split("_bucket=")[1].split("/")[0])
+        if bucket not in touched:
+            assert os.path.exists(p) and os.path.getmtime(p) == stamp
+    assert "_bucket" not in bucket_lake.read("gold", "dim_test").columns
