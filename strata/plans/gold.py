@@ -26,7 +26,7 @@ from strata.functions.stamps import DEFAULT_RUN_TS, ts_literal
 from strata.operators import scd2
 from strata.operators.dedupe import latest_per_key
 from strata.operators.scd2 import DimensionSpec, active_versions
-from strata.operators.upsert import scd1_upsert
+from strata.operators.upsert import check_unique_keys, scd1_upsert
 from strata.plans.silver import TYPERS
 from strata.session import new_run_dir, run_concurrently
 from strata.sources.csv_lines import csv_records
@@ -165,12 +165,38 @@ def build_fact(bookings_dim: DataFrame, properties_dim: DataFrame, hosts_dim: Da
     return b.join(p, "listing_id", "left").join(h, "host_id", "left").select(*FACT_KEYS)
 
 
+#: Hash buckets of the stored fact (by booking key).
+FACT_BUCKETS = 32
+
+
+def fact_bucket() -> Column:
+    return F.pmod(F.xxhash64(F.col("Dim_BookingKey")), F.lit(FACT_BUCKETS)).cast("int")
+
+
 def refresh_fact(lake: Lake, fact: DataFrame, database: str = "gold") -> DataFrame:
-    """Create the fact on first load; afterwards upsert on Dim_BookingKey."""
-    if lake.exists(database, FACT_TABLE):
-        current = lake.read(database, FACT_TABLE)
-        return lake.overwrite(scd1_upsert(current, fact, ["Dim_BookingKey"]), database, FACT_TABLE)
-    return lake.append(fact, database, FACT_TABLE)
+    """Create the fact on first load; afterwards upsert on Dim_BookingKey.
+
+    The fact is stored as hash buckets of the booking key. A refresh keeps
+    the rows of ``fact`` that differ from the stored ones (a null-safe
+    anti-join on the three keys), and only the buckets holding such rows are
+    read, upserted and rewritten; the rest of the fact is left in place.
+    Raises SourceKeyError when ``fact`` repeats a booking key."""
+    if not lake.exists(database, FACT_TABLE):
+        check_unique_keys(fact, ["Dim_BookingKey"])
+        return lake.write_buckets(fact.withColumn(BUCKET, fact_bucket()), database, FACT_TABLE, FACT_BUCKETS)
+    check_unique_keys(fact, ["Dim_BookingKey"])
+    current = lake.read(database, FACT_TABLE)
+    same = F.lit(True)
+    for k in FACT_KEYS:
+        same = same & fact[k].eqNullSafe(current[k])
+    changed = fact.join(current, same, "left_anti")
+    touched = sorted(r[0] for r in changed.select(fact_bucket().alias("b")).distinct().collect())
+    if not touched:
+        return current
+    part = lake.read_buckets(database, FACT_TABLE, touched)
+    incoming = fact.where(fact_bucket().isin(touched))
+    upserted = scd1_upsert(part, incoming, ["Dim_BookingKey"])
+    return lake.write_buckets(upserted.withColumn(BUCKET, fact_bucket()), database, FACT_TABLE, FACT_BUCKETS)
 
 
 @dataclass
@@ -246,19 +272,22 @@ def apply_feeds(lake: Lake, lines: DataFrame, run_ts, feed_urls: dict | None = N
 @dataclass
 class FeedRefresh:
     lake: Lake
-    first_fact: DataFrame
+    first_fact: DataFrame | None
     rebuilt_fact: DataFrame
     fact: DataFrame
 
 
 def refresh_from_feeds(spark: SparkSession, data_dir: str, lake: Lake | None = None,
-                       first_ts=FIRST_LOAD_TS, feed_ts=FEED_LOAD_TS) -> FeedRefresh:
+                       first_ts=FIRST_LOAD_TS, feed_ts=FEED_LOAD_TS, keep_first: bool = False) -> FeedRefresh:
     """First load from the bronze tables, then a second load from the feeds:
-    dimensions merged, fact rebuilt from active versions and upserted."""
+    dimensions merged, fact rebuilt from active versions and upserted.
+
+    The fact is updated bucket by bucket in place, so with ``keep_first`` the
+    fact as it stood before the refresh is checkpointed first."""
     lake = lake or Lake(spark, new_run_dir(spark, "fact-refresh"))
     if not lake.exists("gold", FACT_TABLE):
         build_gold(spark, data_dir, first_ts, lake)
-    first_fact = lake.snapshot("gold", FACT_TABLE)
+    first_fact = lake.snapshot("gold", FACT_TABLE).checkpoint(eager=True) if keep_first else None
     dims = apply_feeds(lake, read_table(spark, data_dir, "feed_lines"), feed_ts)
     rebuilt = build_fact(dims["bookings"], dims["listings"], dims["hosts"])
     return FeedRefresh(lake, first_fact, rebuilt, refresh_fact(lake, rebuilt))
@@ -275,9 +304,10 @@ def conditional_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     AmbiguousMergeError, writing nothing, when a target row matches two
     source rows."""
     from strata.operators.upsert import conditional_merge
-    refreshed = refresh_from_feeds(spark, data_dir)
+    refreshed = refresh_from_feeds(spark, data_dir, keep_first=True)
     merged = conditional_merge(refreshed.first_fact, refreshed.rebuilt_fact, "Dim_BookingKey")
-    return refreshed.lake.overwrite(merged, "gold", FACT_TABLE)
+    return refreshed.lake.write_buckets(merged.withColumn(BUCKET, fact_bucket()), "gold", FACT_TABLE,
+                                        FACT_BUCKETS, replace=True)
 
 
 def active_version_keys(bookings_dim: DataFrame, properties_dim: DataFrame) -> DataFrame:

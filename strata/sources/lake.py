@@ -68,6 +68,12 @@ class Lake:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{db}'")
         self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
         self.spark.sql(f"CREATE TABLE `{db}`.`{name}` USING parquet LOCATION '{path}'")
+        self._recover(db, name, path)
+
+    def _recover(self, db: str, name: str, path: str) -> None:
+        """Make bucket folders visible to readers by name."""
+        if any(d.startswith(f"{BUCKET}=") for d in paths.list_dirs(self.spark, path)):
+            self.spark.catalog.recoverPartitions(f"{db}.{name}")
 
     def exists(self, db: str, name: str) -> bool:
         """True when the table has a committed version in this lake."""
@@ -126,15 +132,19 @@ class Lake:
             raise LookupError(f"table {db}.{name} does not exist under {self.root}")
         return self._load(path)
 
-    def write_buckets(self, df: DataFrame, db: str, name: str, buckets: int) -> DataFrame:
+    def write_buckets(self, df: DataFrame, db: str, name: str, buckets: int,
+                      replace: bool = False) -> DataFrame:
         """Write a table partitioned by ``df[BUCKET]``: a new version when the
         table is absent, otherwise only the buckets present in ``df`` are
         replaced (dynamic partition overwrite), the others stay as they are.
+        ``replace`` writes ``df`` as a complete new version instead.
 
         Each bucket is written by one task. Replacing buckets is not atomic
-        across buckets; a single writer is assumed."""
+        across buckets; a single writer is assumed. Unlike ``overwrite`` this
+        changes the current version in place: DataFrames read earlier must be
+        read again (or checkpointed before) once their buckets are replaced."""
         laid_out = df.repartition(buckets, BUCKET)
-        path = self.current_path(db, name)
+        path = None if replace else self.current_path(db, name)
         if path is None:
             path = self._next_path(db, name)
             laid_out.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
@@ -142,6 +152,9 @@ class Lake:
         else:
             (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(BUCKET).parquet(path))
+            if self.spark.catalog.tableExists(f"{db}.{name}"):
+                self._recover(db, name, path)
+                self.spark.catalog.refreshTable(f"{db}.{name}")
         return self._load(path)
 
     def publish(self, df: DataFrame, db: str, name: str) -> DataFrame:

@@ -72,3 +72,16 @@ def test_publish_replaces(spark):
     lake.publish(frame(spark, [(1, "a")]), "warehouse", "f")
     lake.publish(frame(spark, [(2, "b")]), "warehouse", "f")
     assert rows(spark.table("warehouse.f")) == [(2, "b")]
+
+
+def test_bucketed_table_replace_and_partial(spark):
+    from pyspark.sql import functions as F
+    from strata.sources.lake import BUCKET
+    lake = Lake(spark, tempfile.mkdtemp(prefix="lake-"))
+    rows_in = frame(spark, [(k, "a") for k in range(20)]).withColumn(BUCKET, F.col("k") % 4)
+    lake.write_buckets(rows_in, "gold", "b", 4)
+    lake.write_buckets(frame(spark, [(1, "x")]).withColumn(BUCKET, F.lit(1)), "gold", "b", 4)
+    got = dict(tuple(r) for r in lake.read("gold", "b").collect())
+    assert len(got) == 16 and got[1] == "x" and 5 not in got and got[0] == "a"
+    lake.write_buckets(frame(spark, [(7, "z")]).withColumn(BUCKET, F.lit(3)), "gold", "b", 4, replace=True)
+    assert rows(lake.read("gold", "b")) == [(7, "z")]
