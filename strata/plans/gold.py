@@ -344,7 +344,7 @@ def replay_monthly(spark: SparkSession, lake: Lake, bronze_df: DataFrame, entity
         if mark is not None and nxt <= mark:
             continue
         rows = stage.where(F.col("_month") == F.lit(month)).drop("_month")
-        load_dimension(lake, load_source(rows, entity, nxt), spec, nxt)
+        load_dimension(lake, load_source(rows, entity, nxt), spec, nxt, unique=True)
     return lake.read(spec.database, spec.table)
 
 
