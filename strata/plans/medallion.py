@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.stamps import DEFAULT_RUN_TS
 from strata.plans.gold import FACT_TABLE, build_dimension, build_fact, refresh_fact
-from strata.plans.ingest import ingest
+from strata.plans.ingest import IngestRun, ingest
 from strata.plans.silver import write_silver
 from strata.session import run_concurrently
+from strata.sources import paths
 from strata.sources.lake import Lake
+from strata.sources.tables import BRONZE_COLUMNS
 
 ENTITIES = ("bookings", "hosts", "listings")
 DIMENSIONS = {"bookings": "dim_bookings", "listings": "dim_properties", "hosts": "dim_hosts"}
@@ -26,6 +28,25 @@ def bronze_folder(spark: SparkSession, root: str, entity: str) -> DataFrame:
     return spark.read.option("recursiveFileLookup", "true").parquet(f"{root.rstrip('/')}/bronze/{entity}")
 
 
+def entity_datasets(spark: SparkSession, root: str, entity: str, landed: IngestRun) -> list[str]:
+    """The datasets under ``root/bronze/<entity>`` whose columns are the
+    entity's. A landed file with another header (a manifest entry pointing
+    a feed at the wrong folder) is left out rather than mixed in."""
+    folder = f"{root.rstrip('/')}/bronze/{entity}"
+    expected = set(BRONZE_COLUMNS[f"bronze_{entity}"])
+    foreign = {o.p_sink_file for o in landed.outcomes
+               if o.status == "succeeded" and o.p_sink_folder.strip("/") == f"bronze/{entity}"
+               and set(o.column_names) != expected}
+    return [f"{folder}/{d}" for d in paths.list_dirs(spark, folder) if d not in foreign]
+
+
+def read_datasets(spark: SparkSession, folders: list[str], entity: str) -> DataFrame:
+    columns = BRONZE_COLUMNS[f"bronze_{entity}"]
+    if not folders:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in columns))
+    return spark.read.option("recursiveFileLookup", "true").parquet(*folders).select(*columns)
+
+
 def run(spark: SparkSession, manifest: DataFrame, lines: DataFrame, root: str,
         run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Ingest, then silver, gold and warehouse. Returns one row per written
@@ -34,7 +55,7 @@ def run(spark: SparkSession, manifest: DataFrame, lines: DataFrame, root: str,
     lake = Lake(spark, root)
     landed = ingest(spark, manifest, lines, root)
     lake.overwrite(landed.audit(), "bronze", "_ingest_audit")
-    bronze = {e: bronze_folder(spark, root, e) for e in ENTITIES}
+    bronze = {e: read_datasets(spark, entity_datasets(spark, root, e, landed), e) for e in ENTITIES}
     counts = [("bronze", e, n) for e, n in
               zip(ENTITIES, run_concurrently([lambda e=e: bronze[e].count() for e in ENTITIES]))]
     silver = run_concurrently([lambda e=e: write_silver(lake, e, bronze[e], run_ts).count() for e in ENTITIES])
