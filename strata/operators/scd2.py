@@ -42,8 +42,10 @@ class DimensionSpec:
     change_column: str = "last_updated"
     table: str | None = None
     database: str = "gold"
-    #: Stored as this many hash buckets of the business key (0: one folder);
-    #: an incremental load then rewrites only the buckets it touches.
+    #: Stored as this many hash buckets of the business key (0: one versioned
+    #: folder); an incremental load then rewrites only the buckets it touches.
+    #: Worth it when loads change a small share of keys; writing buckets costs
+    #: a shuffle by bucket.
     buckets: int = 0
 
     def bucket_of(self) -> Column:

@@ -44,7 +44,7 @@ PROPERTIES = DimensionSpec("listing_id", "Dim_PropertiesKey",
 BOOKINGS = DimensionSpec("booking_id", "Dim_BookingKey",
                          ("listing_id", "booking_date", "nights_booked", "booking_amount",
                           "cleaning_fee", "service_fee", "booking_details"),
-                         table="dim_bookings", buckets=32)
+                         table="dim_bookings")
 
 SPECS = {"hosts": HOSTS, "listings": PROPERTIES, "bookings": BOOKINGS}
 
@@ -165,8 +165,11 @@ def build_fact(bookings_dim: DataFrame, properties_dim: DataFrame, hosts_dim: Da
     return b.join(p, "listing_id", "left").join(h, "host_id", "left").select(*FACT_KEYS)
 
 
-#: Hash buckets of the stored fact (by booking key).
-FACT_BUCKETS = 32
+#: Hash buckets of the stored fact (by booking key); 0 stores it as one
+#: versioned folder. Buckets pay off when refreshes change few bookings: with
+#: k changed keys spread at random, about B * (1 - exp(-k / B)) buckets are
+#: rewritten, and writing buckets costs a shuffle by bucket.
+FACT_BUCKETS = 0
 
 
 def fact_bucket() -> Column:
@@ -176,15 +179,24 @@ def fact_bucket() -> Column:
 def refresh_fact(lake: Lake, fact: DataFrame, database: str = "gold") -> DataFrame:
     """Create the fact on first load; afterwards upsert on Dim_BookingKey.
 
-    The fact is stored as hash buckets of the booking key. A refresh keeps
+    Unbucketed, the upserted fact is written as a new version. Stored as hash
+    buckets of the booking key (FACT_BUCKETS > 0), a refresh keeps
     the rows of ``fact`` that differ from the stored ones (a null-safe
     anti-join on the three keys), and only the buckets holding such rows are
     read, upserted and rewritten; the rest of the fact is left in place.
     Raises SourceKeyError when ``fact`` repeats a booking key."""
+    # The fact is a three-way join: materialise it once, so the key check and
+    # the write read the same rows instead of joining twice.
+    fact = fact.checkpoint(eager=True)
+    check_unique_keys(fact, ["Dim_BookingKey"])
+    if not FACT_BUCKETS:
+        if lake.exists(database, FACT_TABLE):
+            current = lake.read(database, FACT_TABLE)
+            upserted = scd1_upsert(current, fact, ["Dim_BookingKey"], checked=True)
+            return lake.overwrite(upserted, database, FACT_TABLE)
+        return lake.append(fact, database, FACT_TABLE)
     if not lake.exists(database, FACT_TABLE):
-        check_unique_keys(fact, ["Dim_BookingKey"])
         return lake.write_buckets(fact.withColumn(BUCKET, fact_bucket()), database, FACT_TABLE, FACT_BUCKETS)
-    check_unique_keys(fact, ["Dim_BookingKey"])
     current = lake.read(database, FACT_TABLE)
     same = F.lit(True)
     for k in FACT_KEYS:
@@ -195,7 +207,7 @@ def refresh_fact(lake: Lake, fact: DataFrame, database: str = "gold") -> DataFra
         return current
     part = lake.read_buckets(database, FACT_TABLE, touched)
     incoming = fact.where(fact_bucket().isin(touched))
-    upserted = scd1_upsert(part, incoming, ["Dim_BookingKey"])
+    upserted = scd1_upsert(part, incoming, ["Dim_BookingKey"], checked=True)
     return lake.write_buckets(upserted.withColumn(BUCKET, fact_bucket()), database, FACT_TABLE, FACT_BUCKETS)
 
 
@@ -306,6 +318,8 @@ def conditional_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     from strata.operators.upsert import conditional_merge
     refreshed = refresh_from_feeds(spark, data_dir, keep_first=True)
     merged = conditional_merge(refreshed.first_fact, refreshed.rebuilt_fact, "Dim_BookingKey")
+    if not FACT_BUCKETS:
+        return refreshed.lake.overwrite(merged, "gold", FACT_TABLE)
     return refreshed.lake.write_buckets(merged.withColumn(BUCKET, fact_bucket()), "gold", FACT_TABLE,
                                         FACT_BUCKETS, replace=True)
 
