@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from strata.functions.casts import lenient_int, read_stamp
 from strata.functions.sql_rules import (BOOKING_COLUMNS, HOST_COLUMNS, LISTING_COLUMNS, first_load_sql,
                                         int_sql, latest_sql, silver_bookings_sql, silver_hosts_sql,
-                                        silver_listings_sql)
+                                        silver_listings_sql, stamp_sql)
 from strata.functions.stamps import DEFAULT_RUN_TS, ts_literal
 from strata.operators import scd2
 from strata.operators.dedupe import latest_per_key
@@ -387,3 +387,31 @@ def warehouse_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = build_gold(spark, data_dir)
     gold.lake.publish(gold.fact, "warehouse", FACT_TABLE)
     return spark.table(f"warehouse.{FACT_TABLE}")
+
+
+# Reference SQL (DuckDB): the host history after replaying every month through
+# the merge, stated in one pass. Each month's latest record per host opens a
+# version at the first instant of the next month when its tracked values
+# differ from the host's previous month in the data; keys follow (first month,
+# host_id).
+_MONTHLY_SQL = (
+    f"SELECT * EXCLUDE (_rn) FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY _k, _m ORDER BY _ts DESC NULLS LAST, "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in HOST_COLUMNS)
+    + f") AS _rn FROM (SELECT b.*, {int_sql('host_id')} AS _k, {stamp_sql('created_at')} AS _ts, "
+    f"date_trunc('month', {stamp_sql('created_at')}) AS _m FROM bronze_hosts b "
+    f"WHERE {int_sql('host_id')} IS NOT NULL AND {stamp_sql('created_at')} IS NOT NULL)) WHERE _rn = 1")
+_MONTHLY_TYPED_SQL = silver_hosts_sql(_MONTHLY_SQL, key="_k", stamp="CAST(_m + INTERVAL 1 MONTH AS TIMESTAMP)")
+_MONTHLY_OPENINGS_SQL = (
+    "SELECT * EXCLUDE (_opens) FROM (SELECT *, (LAG(last_updated) OVER w IS NULL) OR "
+    + " OR ".join(f"({c} IS DISTINCT FROM LAG({c}) OVER w)" for c in HOSTS.tracked)
+    + f" AS _opens FROM ({_MONTHLY_TYPED_SQL}) WINDOW w AS (PARTITION BY host_id ORDER BY last_updated)) "
+    "WHERE _opens")
+REPLAY_HISTORY_SQL = (
+    f"WITH v AS ({_MONTHLY_OPENINGS_SQL}), "
+    "k AS (SELECT host_id, ROW_NUMBER() OVER (ORDER BY MIN(last_updated), host_id) AS Dim_HostingsKey "
+    "FROM v GROUP BY host_id) "
+    "SELECT v.host_id, host_name, host_since, is_superhost, response_rate, hosts_firstname, last_updated, "
+    "k.Dim_HostingsKey, last_updated AS StartDate, "
+    "LEAD(last_updated) OVER (PARTITION BY v.host_id ORDER BY last_updated) AS EndDate, "
+    "LEAD(last_updated) OVER (PARTITION BY v.host_id ORDER BY last_updated) IS NULL AS isActive "
+    "FROM v JOIN k ON v.host_id = k.host_id")

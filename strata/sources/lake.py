@@ -44,8 +44,13 @@ class Lake:
                 if paths.exists(self.spark, f"{base}/{d}/{SUCCESS_MARKER}")]
 
     def current_path(self, db: str, name: str) -> str | None:
-        found = self.versions(db, name)
-        return found[-1] if found else None
+        """The newest committed version (checked newest first, so only the
+        newest folders' commit markers are looked at)."""
+        base = self.table_dir(db, name)
+        for d in sorted((d for d in paths.list_dirs(self.spark, base) if d.startswith("v")), reverse=True):
+            if paths.exists(self.spark, f"{base}/{d}/{SUCCESS_MARKER}"):
+                return f"{base}/{d}"
+        return None
 
     def _next_path(self, db: str, name: str) -> str:
         base = self.table_dir(db, name)

@@ -59,3 +59,8 @@ def test_matches_reference_sql(spark, mid_dir, name):
     job, sql = CASES[name]
     ok, detail = same_bag(job(spark, mid_dir), duck(mid_dir), sql)
     assert ok, f"{name}: {detail}"
+
+
+def test_monthly_replay_matches_reference_sql(spark, small_dir):
+    ok, detail = same_bag(gold.scd2_replay_history(spark, small_dir), duck(small_dir), gold.REPLAY_HISTORY_SQL)
+    assert ok, detail
