@@ -33,7 +33,12 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table, ``<data_dir>/<name>.parquet``."""
+    """Read one landed table, ``<data_dir>/<name>.parquet``.
+
+    Run times and stamps of these jobs are UTC, so the session clock is pinned
+    to UTC before anything is read."""
+    from strata.session import apply_job_conf
+    apply_job_conf(spark)
     return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
