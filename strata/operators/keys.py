@@ -29,8 +29,10 @@ def assign_dense_keys(df: DataFrame, order_column: str, key_column: str,
     """Add ``key_column`` = ``base`` + rank of ``order_column`` (unique, not NULL)."""
     spark = df.sparkSession
     shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, F.col(order_column).asc())
+    # Without an explicit count adaptive execution may merge neighbouring
+    # ranges, which keeps them contiguous and sized to the data.
+    by = [F.col(order_column).asc()]
+    ranged = ((df.repartitionByRange(partitions, *by) if partitions else df.repartitionByRange(*by))
               .sortWithinPartitions(F.col(order_column).asc())
               .withColumn("_seq", F.monotonically_increasing_id())
               .checkpoint(eager=True))
