@@ -145,3 +145,33 @@ def test_bucketed_dimension_matches_and_rewrites_only_touched(spark):
         if bucket not in touched:
             assert os.path.exists(p) and os.path.getmtime(p) == stamp
     assert "_bucket" not in bucket_lake.read("gold", "dim_test").columns
+
+
+def test_monthly_replay_resumes_after_a_stop(spark):
+    from strata.plans.gold import replay_monthly
+    # Made-up host records over four months; host 2 changes twice, host 3 arrives late.
+    rows = [("1", "Ana Lee", "2020-01-01", "True", "90", "2024-01-05 10:00:00"),
+            ("2", "Bo Ray", "2020-01-01", "False", "80", "2024-01-07 10:00:00"),
+            ("2", "Bo Ray", "2020-01-01", "False", "85", "2024-02-07 10:00:00"),
+            ("1", "Ana Lee", "2020-01-01", "True", "90", "2024-03-01 00:00:00"),
+            ("3", "Cy Doe", "2021-05-05", "True", None, "2024-03-09 10:00:00"),
+            ("2", "Bo Ray", "2020-01-01", "True", "85", "2024-04-02 10:00:00"),
+            (None, "No Id", "2020-01-01", "True", "1", "2024-04-02 10:00:00"),
+            ("4", "Un Stamped", "2020-01-01", "True", "1", None)]
+    hosts = spark.createDataFrame(rows, "host_id string, host_name string, host_since string, "
+                                        "is_superhost string, response_rate string, created_at string")
+    clean = replay_monthly(spark, Lake(spark, tempfile.mkdtemp(prefix="replay-")), hosts)
+    stopped = Lake(spark, tempfile.mkdtemp(prefix="replay-"))
+    replay_monthly(spark, stopped, hosts.where("created_at < '2024-03-01'"))
+    resumed = replay_monthly(spark, stopped, hosts)
+
+    def shape(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+    assert shape(resumed) == shape(clean)
+    got = sorted((r.host_id, r.Dim_HostingsKey, r.response_rate, r.is_superhost, str(r.StartDate), r.isActive)
+                 for r in clean.collect())
+    assert got == [(1, 1, 90, "True", "2024-02-01 00:00:00", True),
+                   (2, 2, 80, "False", "2024-02-01 00:00:00", False),
+                   (2, 2, 85, "False", "2024-03-01 00:00:00", False),
+                   (2, 2, 85, "True", "2024-05-01 00:00:00", True),
+                   (3, 3, None, "True", "2024-04-01 00:00:00", True)]
