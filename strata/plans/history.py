@@ -74,11 +74,11 @@ def point_in_time(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) ->
     lrec = stamped_records(listings, "listing_id").select(
         F.col("_key").alias("listing_id"), F.col("_stamp").alias("stamp"),
         lenient_int("price_per_night").alias("price_then"), lenient_int("host_id").alias("host_id_then"))
-    lstates = H.intervals(lrec, "listing_id", "stamp", ["price_then", "host_id_then"])
+    lstates = H.validity(lrec, "listing_id", "stamp", ["price_then", "host_id_then"])
     hrec = stamped_records(hosts, "host_id").select(
         F.col("_key").alias("host_id"), F.col("_stamp").alias("stamp"),
         F.col("is_superhost").alias("superhost_then"))
-    hstates = H.intervals(hrec, "host_id", "stamp", ["superhost_then"])
+    hstates = H.validity(hrec, "host_id", "stamp", ["superhost_then"])
     with_listing = H.as_of_join(events, "listing_id", "_t", lstates, "listing_id", "valid_from", "valid_to",
                                 ["price_then", "host_id_then"])
     with_host = H.as_of_join(with_listing, "host_id_then", "_t", hstates, "host_id", "valid_from", "valid_to",
