@@ -85,3 +85,18 @@ def test_bucketed_table_replace_and_partial(spark):
     assert len(got) == 16 and got[1] == "x" and 5 not in got and got[0] == "a"
     lake.write_buckets(frame(spark, [(7, "z")]).withColumn(BUCKET, F.lit(3)), "gold", "b", 4, replace=True)
     assert rows(lake.read("gold", "b")) == [(7, "z")]
+
+
+def test_interrupted_overwrite_keeps_previous_version(spark):
+    import os
+    lake = Lake(spark, tempfile.mkdtemp(prefix="lake-"))
+    lake.overwrite(frame(spark, [(1, "a")]), "silver", "t")
+    # A later write that stopped before committing: files but no marker.
+    broken = lake.table_dir("silver", "t").replace("file:", "") + "/v000002"
+    frame(spark, [(9, "partial")]).write.parquet(broken)
+    os.remove(f"{broken}/_SUCCESS")
+    assert lake.current_path("silver", "t").endswith("v000001")
+    assert rows(lake.read("silver", "t")) == [(1, "a")]
+    assert rows(spark.table("silver.t")) == [(1, "a")]
+    after = lake.overwrite(frame(spark, [(2, "b")]), "silver", "t")
+    assert rows(after) == [(2, "b")] and lake.current_path("silver", "t").endswith("v000003")
