@@ -100,3 +100,10 @@ def test_interrupted_overwrite_keeps_previous_version(spark):
     assert rows(spark.table("silver.t")) == [(1, "a")]
     after = lake.overwrite(frame(spark, [(2, "b")]), "silver", "t")
     assert rows(after) == [(2, "b")] and lake.current_path("silver", "t").endswith("v000003")
+
+
+def test_second_session_is_not_a_first_load(spark, small_dir):
+    from strata.plans.gold import dim_hosts, first_load_detection
+    runs = sorted(tuple(r) for r in first_load_detection(spark, small_dir).collect())
+    expected = dim_hosts(spark, small_dir).count()
+    assert runs == [(1, True, expected), (2, False, expected)]
