@@ -49,3 +49,22 @@ def test_stay_bucket(spark):
     cases = {-1: "Short Stay", 0: "Short Stay", 4: "Short Stay", 5: "Mid Stay", 10: "Mid Stay",
              11: "Long Stay", None: "Long Stay"}
     assert column(spark, list(cases), stay_bucket, "int") == list(cases.values())
+
+
+def test_column_operators_ignore_unknown_names(spark):
+    from strata.operators.columns import drop_columns, rename_columns, select_columns
+    df = spark.createDataFrame([(1, "a", "x")], "k int, host_name string, other string")
+    assert rename_columns(df, {"host_name": "hosts_fullname", "missing": "m"}).columns == \
+        ["k", "hosts_fullname", "other"]
+    assert drop_columns(df, ["other", "no_such_column"]).columns == ["k", "host_name"]
+    assert select_columns(df, ["other", "k"]).columns == ["other", "k"]
+
+
+def test_sink_schema_conversion(spark):
+    from pyspark.sql.types import DateType, IntegerType
+    from strata.functions.casts import convert_to_schema
+    df = spark.createDataFrame([(" 7 ", "2024-3-5", "keep")], "a string, d string, z string")
+    assert convert_to_schema(df, {}).collect() == df.collect()
+    out = convert_to_schema(df, {"a": IntegerType(), "d": DateType(), "absent": IntegerType()})
+    assert out.columns == ["a", "d", "z"]
+    assert tuple(out.first()) == (7, dt.date(2024, 3, 5), "keep")
