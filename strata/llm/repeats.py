@@ -101,8 +101,8 @@ def _bitmaps(anchors: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
 
 
 def _paths(docs: DataFrame, window: int, anchor: int) -> DataFrame:
-    """Paths and windows that may occur more than once: two hashes, the text,
-    and the words they cover."""
+    """Paths and windows that may occur more than once: a hash of 96 bits in two
+    parts, the text, and the words they cover."""
     maps = docs.sparkSession.sparkContext.broadcast(_bitmaps(stored(_anchors(docs, window, anchor), "anchors")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,20 +126,20 @@ def _paths(docs: DataFrame, window: int, anchor: int) -> DataFrame:
             start = found.at[first] - found.first[text]
             yield pa.record_batch({
                 "key": pa.array(np.concatenate([found.anchor[whole], key[0]]).view(np.int64)),
-                "check": pa.array(np.concatenate([found.around[whole], key[1]]).view(np.int64)),
+                "check": pa.array((np.concatenate([found.around[whole], key[1]]) >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                 "place": batch.column("place").take(pa.array(text)), "tag": batch.column("tag").take(pa.array(text)),
                 "start": pa.array(start.astype(np.int32)),
                 "stop": pa.array((found.at[last] - found.first[text] + window).astype(np.int32))})
     return docs.select("place", "tag", "text").mapInArrow(
-        run, "key long, check long, place long, tag int, start int, stop int")
+        run, "key long, check int, place long, tag int, start int, stop int")
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
     """Per text (``place``, ``tag``) the spans of words whose windows all occur earlier."""
     rows = stored(_paths(docs, window, anchor), "paths")
     here = F.struct("place", "tag", "start")
-    first = stored(rows.groupBy("key", "check").agg(F.min(here).alias("source"), F.max(here).alias("latest"))
-                   .where("source != latest").drop("latest"), "sources")
+    first = stored(rows.groupBy("key", "check").agg(F.min(here).alias("source"), F.count(F.lit(1)).alias("n"))
+                   .where("n > 1").drop("n"), "sources")
     return (rows.join(first, ["key", "check"]).where(here != F.col("source"))
             .groupBy("place", "tag").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
 
