@@ -28,7 +28,7 @@ ANCHOR = 5
 #: Largest bitmap of repeated anchors that is sent to the executors, in bits.
 #: Beyond it more rows are written than needed, with the same result.
 MAX_BITS = 1 << 29
-_SLICE = 4 << 20
+_SLICE = 2 << 20
 _FIRST = -(1 << 63)
 
 
