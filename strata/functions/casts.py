@@ -19,7 +19,7 @@ INT_SHAPE = r"^[+-]?([0-9]+|[0-9]*\.[0-9]*)$"
 
 # Accepted date text after trimming: yyyy, yyyy-m or yyyy-m-d (one or two digit
 # month and day), optionally followed by a space or T and anything else.
-DATE_SHAPE = r"^([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2}))?)?(?:[ T].*)?$"
+DATE_SHAPE = r"(?s)^([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2}))?)?(?:[ T].*)?$"
 
 # Layout of record stamps such as created_at.
 STAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -49,8 +49,8 @@ def lenient_int(c: Column | str) -> Column:
     text = trim_ws(c)
     whole = F.regexp_extract(text, r"^([+-]?[0-9]*)", 1)
     digits = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
-    # Plain integers take Spark's own cast; only the rest meets the regex.
-    return F.coalesce(text.try_cast("int"), F.when(text.rlike(INT_SHAPE), digits.try_cast("int")))
+    # The shape comes first: Spark's own cast also drops control characters.
+    return F.when(text.rlike(INT_SHAPE), F.coalesce(text.try_cast("int"), digits.try_cast("int")))
 
 
 def lenient_date(c: Column | str) -> Column:

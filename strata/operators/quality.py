@@ -27,7 +27,9 @@ def _rows(table: str, counts: dict) -> DataFrame:
 
 def overlapping_pairs(dim: DataFrame, key: str) -> DataFrame:
     """One row ``v``: pairs of versions of one key whose [StartDate, EndDate)
-    intervals intersect (NULL EndDate is open)."""
+    intervals intersect (NULL EndDate is open). A version that ends when or
+    before it starts covers no instant and intersects nothing."""
+    dim = dim.where(F.col(END).isNull() | (F.col(END) > F.col(START)))
     starts = dim.where(F.col(key).isNotNull()).select(key, F.col(START).alias("t"), F.lit(1).alias("d"),
                                                       F.lit(1).alias("is_start"))
     ends = (dim.where(F.col(key).isNotNull() & F.col(END).isNotNull())

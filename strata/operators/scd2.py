@@ -164,11 +164,15 @@ def merge(target: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts,
           backdated_from=None, unique: bool = False, stats: tuple | None = None) -> DataFrame:
     """The whole dimension after applying ``source`` at ``run_ts``.
 
-    Per business key: source only -> new version with a new key; source older
+    Per business key: source only -> new version with a new key; source not newer
     than the active version -> target kept; a tracked column differs -> the
     active version closes at ``run_ts`` and a version with the source values
     and the same key opens; equal -> target kept; target only -> kept.
 
+    A stored column that the load lacks counts as unchanged: a new version takes
+    the value of the one it replaces, a new key gets NULL. A column the target
+    lacks is NULL in its versions and isn't compared.
+
     ``stats`` gives the whole dimension's (mark, largest key) when ``target``
     holds only part of it (the buckets a load touches).
     """
@@ -177,8 +181,11 @@ def merge(target: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts,
     latest, largest = stats if stats is not None else target_stats(target, spec)
     mark = backdated_from if backdated_from is not None else (latest or SENTINEL_TS)
     top = int(largest or 0)
-    columns = dimension_schema(source.schema, spec).fieldNames()
-    data_columns = [c for c in columns if c not in spec.version_columns]
+    versioned = dimension_schema(source.schema, spec).fieldNames()
+    data_columns = [c for c in versioned if c not in spec.version_columns]
+    data_columns += [c for c in target.columns if c not in versioned]
+    columns = data_columns + [c for c in versioned if c in spec.version_columns]
+    added = {f.name: f.dataType for f in source.schema if f.name not in target.columns}
 
     fresh_rows = _guard_keys(source.where(F.col(spec.change_column) > ts_literal(mark)), spec)
     src = fresh_rows if unique else one_per_key(fresh_rows, spec)
@@ -187,13 +194,14 @@ def merge(target: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts,
 
     has_t = F.col(f"t.{spec.surrogate_key}").isNotNull()
     has_s = F.col(f"s.{spec.business_key}").isNotNull()
-    older = F.col(f"s.{spec.change_column}") < F.col(f"t.{spec.change_column}")
-    differs = changed("s", "t", spec.tracked)
+    older = F.col(f"s.{spec.change_column}") <= F.col(f"t.{spec.change_column}")
+    differs = changed("s", "t", [c for c in spec.tracked if c in source.columns and c not in added])
     run = ts_literal(run_ts)
     no_end = F.lit(None).cast("timestamp")
 
     def version(side: str, key: Column, start: Column, end: Column, active: bool) -> Column:
-        values = [F.col(f"{side}.{c}").alias(c) for c in data_columns]
+        values = [F.lit(None).cast(added[c]).alias(c) if side == "t" and c in added
+                  else F.col(f"{side if c in source.columns else 't'}.{c}").alias(c) for c in data_columns]
         return F.struct(*values, key.cast("bigint").alias(spec.surrogate_key), start.alias(START),
                         end.alias(END), F.lit(active).alias(ACTIVE))
 
@@ -210,6 +218,7 @@ def merge(target: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts,
     fresh = assign_dense_keys(touched.where(F.col(spec.surrogate_key).isNull()).drop(spec.surrogate_key),
                               spec.business_key, spec.surrogate_key, base=top)
     history = target.where(~F.coalesce(F.col(ACTIVE), F.lit(False)))
+    history = history.withColumns({c: F.lit(None).cast(kind) for c, kind in added.items()})
     return (history.select(*columns)
             .unionByName(existing.select(*columns))
             .unionByName(fresh.select(*columns)))

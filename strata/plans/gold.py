@@ -290,19 +290,19 @@ class FeedRefresh:
 
 
 def refresh_from_feeds(spark: SparkSession, data_dir: str, lake: Lake | None = None,
-                       first_ts=FIRST_LOAD_TS, feed_ts=FEED_LOAD_TS, keep_first: bool = False) -> FeedRefresh:
+                       first_ts=FIRST_LOAD_TS, feed_ts=FEED_LOAD_TS, store_fact: bool = True) -> FeedRefresh:
     """First load from the bronze tables, then a second load from the feeds:
     dimensions merged, fact rebuilt from active versions and upserted.
 
-    The fact is updated bucket by bucket in place, so with ``keep_first`` the
-    fact as it stood before the refresh is checkpointed first."""
+    Without ``store_fact`` the stored fact stays as it was, for callers that
+    merge the rebuilt one in another way."""
     lake = lake or Lake(spark, new_run_dir(spark, "fact-refresh"))
     if not lake.exists("gold", FACT_TABLE):
         build_gold(spark, data_dir, first_ts, lake)
-    first_fact = lake.snapshot("gold", FACT_TABLE).checkpoint(eager=True) if keep_first else None
+    first_fact = None if store_fact else lake.snapshot("gold", FACT_TABLE)
     dims = apply_feeds(lake, read_table(spark, data_dir, "feed_lines"), feed_ts)
     rebuilt = build_fact(dims["bookings"], dims["listings"], dims["hosts"])
-    return FeedRefresh(lake, first_fact, rebuilt, refresh_fact(lake, rebuilt))
+    return FeedRefresh(lake, first_fact, rebuilt, refresh_fact(lake, rebuilt) if store_fact else first_fact)
 
 
 def fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,7 +316,7 @@ def conditional_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     AmbiguousMergeError, writing nothing, when a target row matches two
     source rows."""
     from strata.operators.upsert import conditional_merge
-    refreshed = refresh_from_feeds(spark, data_dir, keep_first=True)
+    refreshed = refresh_from_feeds(spark, data_dir, store_fact=False)
     merged = conditional_merge(refreshed.first_fact, refreshed.rebuilt_fact, "Dim_BookingKey")
     if not FACT_BUCKETS:
         return refreshed.lake.overwrite(merged, "gold", FACT_TABLE)

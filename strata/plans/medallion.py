@@ -7,17 +7,22 @@ written tables, which also cuts lineage between them.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.functions.stamps import DEFAULT_RUN_TS
 from strata.plans.gold import FACT_TABLE, build_dimension, build_fact, refresh_fact
-from strata.plans.ingest import IngestRun, ingest
+from strata.plans.ingest import ingest
 from strata.plans.silver import write_silver
 from strata.session import run_concurrently
 from strata.sources import paths
 from strata.sources.lake import Lake
 from strata.sources.tables import BRONZE_COLUMNS
 
+log = logging.getLogger(__name__)
+
 ENTITIES = ("bookings", "hosts", "listings")
 DIMENSIONS = {"bookings": "dim_bookings", "listings": "dim_properties", "hosts": "dim_hosts"}
 
@@ -28,23 +33,30 @@ def bronze_folder(spark: SparkSession, root: str, entity: str) -> DataFrame:
     return spark.read.option("recursiveFileLookup", "true").parquet(f"{root.rstrip('/')}/bronze/{entity}")
 
 
-def entity_datasets(spark: SparkSession, root: str, entity: str, landed: IngestRun) -> list[str]:
-    """The datasets under ``root/bronze/<entity>`` whose columns are the
-    entity's. A landed file with another header (a manifest entry pointing
-    a feed at the wrong folder) is left out rather than mixed in."""
-    folder = f"{root.rstrip('/')}/bronze/{entity}"
-    expected = set(BRONZE_COLUMNS[f"bronze_{entity}"])
-    foreign = {o.p_sink_file for o in landed.outcomes
-               if o.status == "succeeded" and o.p_sink_folder.strip("/") == f"bronze/{entity}"
-               and set(o.column_names) != expected}
-    return [f"{folder}/{d}" for d in paths.list_dirs(spark, folder) if d not in foreign]
+def entity_of(columns: list[str]) -> str | None:
+    """The entity whose columns these are: the one that most of them belong to
+    (None if its key is missing). Files may gain, lose and reorder columns."""
+    shared = {e: len(set(columns) & set(BRONZE_COLUMNS[f"bronze_{e}"])) for e in ENTITIES}
+    best = max(ENTITIES, key=lambda e: shared[e])
+    return best if BRONZE_COLUMNS[f"bronze_{best}"][0] in columns else None
 
 
-def read_datasets(spark: SparkSession, folders: list[str], entity: str) -> DataFrame:
+def read_datasets(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    """All records of an entity under its bronze folder, aligned by column name;
+    columns beyond the usual ones stay, as text. What counts is what a dataset
+    holds now. One that holds something else (an entry that points a feed at the
+    wrong folder) is left out with a warning."""
+    folder = f"{root.rstrip('/')}/bronze/{entity}"
     columns = BRONZE_COLUMNS[f"bronze_{entity}"]
-    if not folders:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in columns))
-    return spark.read.option("recursiveFileLookup", "true").parquet(*folders).select(*columns)
+    out = spark.createDataFrame([], ", ".join(f"{c} string" for c in columns))
+    for name in paths.list_dirs(spark, folder):
+        found = spark.read.option("recursiveFileLookup", "true").parquet(f"{folder}/{name}")
+        if entity_of(found.columns) != entity:
+            log.warning("%s/%s holds no %s and is not used: %s", folder, name, entity, found.columns)
+            continue
+        texts = found.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in found.columns])
+        out = out.unionByName(texts, allowMissingColumns=True)
+    return out
 
 
 def run(spark: SparkSession, manifest: DataFrame, lines: DataFrame, root: str,
@@ -55,7 +67,7 @@ def run(spark: SparkSession, manifest: DataFrame, lines: DataFrame, root: str,
     lake = Lake(spark, root)
     landed = ingest(spark, manifest, lines, root)
     lake.overwrite(landed.audit(), "bronze", "_ingest_audit")
-    bronze = {e: read_datasets(spark, entity_datasets(spark, root, e, landed), e) for e in ENTITIES}
+    bronze = {e: read_datasets(spark, root, e) for e in ENTITIES}
     counts = [("bronze", e, n) for e, n in
               zip(ENTITIES, run_concurrently([lambda e=e: bronze[e].count() for e in ENTITIES]))]
     silver = run_concurrently([lambda e=e: write_silver(lake, e, bronze[e], run_ts).count() for e in ENTITIES])

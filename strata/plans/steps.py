@@ -187,11 +187,15 @@ def profile(tables: dict[str, DataFrame]) -> DataFrame:
                      F.col(c).cast("string").alias("value")) for c in df.columns])))
         stacked = cells if stacked is None else stacked.unionByName(cells)
     per_value = stacked.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    return per_value.groupBy("table_name", "column_name").agg(
+    counted = per_value.groupBy("table_name", "column_name").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("nulls"),
         F.sum(F.when(trim_ws("value") == "", F.col("n")).otherwise(0)).cast("bigint").alias("blanks"),
         F.count("value").cast("bigint").alias("distinct_values"))
+    # Every column has its row, also in a table without any.
+    named = [(name, c) for name, df in tables.items() for c in df.columns]
+    columns = stacked.sparkSession.createDataFrame(named, "table_name string, column_name string")
+    return columns.join(counted, ["table_name", "column_name"], "left").fillna(0)
 
 
 def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:

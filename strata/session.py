@@ -2,7 +2,7 @@
 
 Jobs in this library write intermediate and final tables under one shared
 folder: the one the cluster names in ``spark.checkpoint.dir``. When that
-setting is absent (a laptop or a unit test), a private folder is created and
+setting is absent on a single machine (a laptop or a unit test), a private folder is created and
 registered as the checkpoint directory, so ``DataFrame.checkpoint()`` works the
 same way everywhere.
 """
@@ -58,6 +58,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current.isDefined():
         return current.get().rstrip("/")
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     base = configured or tempfile.mkdtemp(prefix="strata-")
     spark.sparkContext.setCheckpointDir(base)
     return jsc.getCheckpointDir().get().rstrip("/")

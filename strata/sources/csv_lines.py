@@ -22,23 +22,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A quoted section: a quote, then any non-quote/non-backslash characters or
-# backslash-escaped characters, then the closing quote.
-QUOTED = r'"(?:[^"\\]|\\.)*"'
+# backslash-escaped characters, then the closing quote. Repeats are possessive, so
+# that fields of any length are matched without recursion.
+QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 # One field: unquoted characters other than comma and quote, or quoted sections.
-FIELD = r'(?:[^,"]|' + QUOTED + r')*'
+FIELD = r'(?:[^,"]++|' + QUOTED + r')*+'
 # A line whose every quote is closed.
-BALANCED = r'^(?:[^"]|' + QUOTED + r')*$'
+BALANCED = r'^(?:[^"]++|' + QUOTED + r')*+$'
 BLANK = r'^\s*$'
 
 RECORD, HEADER, BLANK_LINE, HEADER_REPEAT = "record", "header", "blank", "header_repeat"
 UNCLOSED_QUOTE, FIELD_COUNT = "unclosed_quote", "field_count"
 MALFORMED = (UNCLOSED_QUOTE, FIELD_COUNT)
 
-#: Files beyond this count are joined to their headers by a salted shuffle
-#: instead of a broadcast.
-MAX_BROADCAST_FILES = 100_000
-SALT_BUCKETS = 64
-
 
 def raw_fields(line: Column) -> Column:
     """The line split at commas outside quotes (fields still quoted)."""
@@ -120,20 +116,14 @@ def records_of(lines: DataFrame, rel_url: str, header_no: int, header_line: str)
 def with_headers(lines: DataFrame) -> DataFrame:
     """Every line with its file's header line, header line number and width.
 
-    Headers are one row per file. They are broadcast when the number of files
-    is within MAX_BROADCAST_FILES (counted first); otherwise lines are salted
-    by line number and headers replicated per salt, so one large file is never
-    shuffled into a single task.
+    Headers are one row per file and stored before the join: Spark broadcasts
+    them if they are small, and otherwise splits the lines of large files.
     """
     headers = (lines.groupBy("rel_url")
                .agg(F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header_line"))
                .withColumn("expected_fields", F.size(raw_fields(F.col("header_line")))))
     headers = headers.checkpoint(eager=True)
-    if headers.count() <= MAX_BROADCAST_FILES:
-        return lines.join(F.broadcast(headers), "rel_url")
-    salted = lines.withColumn("_salt", F.pmod(F.col("line_no"), F.lit(SALT_BUCKETS)))
-    fanned = headers.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
-    return salted.join(fanned, ["rel_url", "_salt"]).drop("_salt")
+    return lines.join(headers, "rel_url")
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ the table for a first load.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -163,18 +162,11 @@ class Lake:
         return self._load(path)
 
     def publish(self, df: DataFrame, db: str, name: str) -> DataFrame:
-        """Create ``db.name`` as a new table from ``df`` (CREATE TABLE AS SELECT).
+        """Create ``db.name`` as a new table from ``df``.
 
-        Publishing again creates the copy at a new location and re-points the
-        name, so the table is replaced rather than appended to."""
+        Publishing again writes the copy at a new location and re-points the name
+        only once it is complete; if writing fails, the published table stays."""
         path = self._next_path(db, name)
-        view = f"publish_{uuid.uuid4().hex[:12]}"
-        df.createOrReplaceTempView(view)
-        try:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{db}'")
-            self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
-            self.spark.sql(f"CREATE TABLE `{db}`.`{name}` USING parquet LOCATION '{path}' "
-                           f"AS SELECT * FROM `{view}`")
-        finally:
-            self.spark.catalog.dropTempView(view)
+        df.write.mode("errorifexists").parquet(path)
+        self.register(db, name, path)
         return self.spark.read.parquet(path)
