@@ -15,7 +15,7 @@ from strata.session import new_run_dir
 
 #: Texts are handled in slices of about this many bytes, whatever the batch
 #: size is, so that the arrays derived from them stay small.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -29,11 +29,11 @@ from strata.llm.words import LETTER, MARK
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-_WORDS_KEPT = 300_000
+_WORDS_KEPT = 200_000
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _USER, _BYTE = 1, 4, 6
 _UNKNOWN_PENALTY = 10.0
-_SLICE = 12 << 20
+_SLICE = 8 << 20
 
 
 def model_path(folder: str | None = None, name: str = MODEL_FILE) -> str:
@@ -70,7 +70,7 @@ class Pieces:
         self.texts = [bytes([int(p.piece[3:5], 16)]) if p.type == _BYTE
                       else p.piece.replace(SPACE, " ").encode() if p.type in (_NORMAL, _USER)
                       else " ⁇ ".encode() if i == self.unknown else b"" for i, p in enumerate(model.pieces)]
-        self.apart = functools.lru_cache(maxsize=1 << 20)(self._apart)
+        self.apart = functools.lru_cache(maxsize=1 << 18)(self._apart)
 
     def _apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces leaves these two."""

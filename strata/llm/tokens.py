@@ -27,8 +27,8 @@ from strata.llm.words import LETTER, MARK
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 _SPACE = 0x20
-#: Pieces whose ids a Python worker remembers between batches (about 80 MB).
-_WORDS_KEPT = 300_000
+#: Pieces whose ids a Python worker remembers between batches (about 50 MB).
+_WORDS_KEPT = 200_000
 #: Letters whose words the split pattern keeps whole.
 _LETTERS = string.ascii_letters + "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
 _WORD = re.compile(f" ?[{_LETTERS}]+").fullmatch
