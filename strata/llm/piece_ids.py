@@ -29,11 +29,11 @@ from strata.llm.words import LETTER, MARK
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-_WORDS_KEPT = 200_000
+_WORDS_KEPT = 150_000
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _USER, _BYTE = 1, 4, 6
 _UNKNOWN_PENALTY = 10.0
-_SLICE = 8 << 20
+_SLICE = 2 << 20
 
 
 def model_path(folder: str | None = None, name: str = MODEL_FILE) -> str:
@@ -62,16 +62,21 @@ class Pieces:
         self.lowest = min(self.scores.values()) - _UNKNOWN_PENALTY
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == _BYTE}
         self.unknown = next((i for i, p in enumerate(model.pieces) if p.type == 2), 0)
-        self.automaton = ahocorasick.Automaton()
-        for piece in self.ids:
-            self.automaton.add_word(piece, len(piece))
-        self.automaton.make_automaton()
         # What each id stands for in a decoded text.
         self.texts = [bytes([int(p.piece[3:5], 16)]) if p.type == _BYTE
                       else p.piece.replace(SPACE, " ").encode() if p.type in (_NORMAL, _USER)
                       else " ⁇ ".encode() if i == self.unknown else b"" for i, p in enumerate(model.pieces)]
         self.apart = functools.lru_cache(maxsize=1 << 18)(self._apart)
 
+    @functools.cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """All pieces; built by the first text to encode, since decoding needs none."""
+        found = ahocorasick.Automaton()
+        for piece in self.ids:
+            found.add_word(piece, len(piece))
+        found.make_automaton()
+        return found
+
     def _apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces leaves these two."""
         parts = [*left, *right]

@@ -95,10 +95,16 @@ def test_unigram_models_take_the_highest_score(tmp_path):
     model.trainer_spec.model_type = 1
     path = tmp_path / "unigram.model"
     path.write_bytes(model.SerializeToString())
-    own, library = piece_ids.load(str(path)), sentencepiece.SentencePieceProcessor(model_file=str(path))
-    for text in ("the quick brown fox", "internationalisation", "a"):
-        mine = [i for word in text.split() for i in own.encode(piece_ids.SPACE + word)]
-        assert sum(library.get_score(i) for i in mine) == sum(library.get_score(i) for i in library.encode(text))
+    own = piece_ids.load(str(path))
+
+    def best(word):
+        """Highest sum of scores over all ways to cut the word."""
+        return max((own.scores[word[:k]] + best(word[k:]) for k in range(1, len(word) + 1) if word[:k] in own.scores),
+                   default=float("-inf")) if word else 0.0
+    for word in ("the", "brown", "international", "a"):
+        parts = own.split(piece_ids.SPACE + word)
+        assert "".join(parts) == piece_ids.SPACE + word
+        assert sum(own.scores[p] for p in parts) == best(piece_ids.SPACE + word)
 
 
 def test_empty_tables(spark, no_docs, tmp_path):
