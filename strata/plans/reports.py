@@ -3,6 +3,8 @@
 Every report is a set of left equi-joins to active versions followed by one
 ``groupBy().agg()``; Spark aggregates partially before the shuffle, so a hot
 group (one listing, one property manager) is combined in every task first.
+Reports on bookings alone need no surrogate keys: they read the current typed
+record of each booking without building a dimension.
 """
 
 from __future__ import annotations
@@ -12,7 +14,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.stamps import DEFAULT_RUN_TS
 from strata.operators.scd2 import active_versions
-from strata.plans.gold import DIM_BOOKINGS_SQL, DIM_HOSTS_SQL, DIM_PROPERTIES_SQL, FACT_SQL, Gold, build_gold
+from strata.plans.gold import DIM_BOOKINGS_SQL, DIM_HOSTS_SQL, DIM_PROPERTIES_SQL, FACT_SQL, Gold, build_gold, load_source
+from strata.sources.tables import bronze
 
 
 def _bookings_with_keys(gold: Gold, *columns: str) -> DataFrame:
@@ -61,48 +64,55 @@ def month_of(c: str):
     return F.trunc(F.col(c), "month").cast("date")
 
 
-def revenue_by_month(bookings_dim: DataFrame) -> DataFrame:
+def revenue_by_month(bookings: DataFrame) -> DataFrame:
     """Per month of booking date (NULL dates form one group): bookings, nights,
     revenue and fees."""
-    b = active_versions(bookings_dim)
-    return (b.groupBy(month_of("booking_date").alias("month"))
+    return (bookings.groupBy(month_of("booking_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("bookings"),
                  *[F.sum(c).cast("bigint").alias(n) for c, n in
                    (("nights_booked", "nights"), ("booking_amount", "revenue"),
                     ("cleaning_fee", "cleaning_fees"), ("service_fee", "service_fees"))]))
 
 
-def nights_by_listing_month(bookings_dim: DataFrame) -> DataFrame:
+def nights_by_listing_month(bookings: DataFrame) -> DataFrame:
     """Per (listing, month): bookings and booked nights, the basis of occupancy."""
-    b = active_versions(bookings_dim).where(F.col("listing_id").isNotNull() & F.col("booking_date").isNotNull())
+    b = bookings.where(F.col("listing_id").isNotNull() & F.col("booking_date").isNotNull())
     return (b.groupBy("listing_id", month_of("booking_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("bookings"),
                  F.sum("nights_booked").cast("bigint").alias("nights")))
 
 
-def orphans(bookings_dim: DataFrame, properties_dim: DataFrame) -> DataFrame:
-    """Active bookings whose listing is NULL or matches no property."""
-    b = active_versions(bookings_dim).select("booking_id", "listing_id")
-    known = properties_dim.select("listing_id").where(F.col("listing_id").isNotNull()).distinct()
+def occupancy(bookings: DataFrame) -> DataFrame:
+    """Per (listing, month): booked nights as a share of the days of the month.
+    All nights count in the month of the booking date, and nothing is capped."""
+    days = F.dayofmonth(F.last_day("month"))
+    return (nights_by_listing_month(bookings)
+            .select("listing_id", "month", "nights", days.alias("days"), (F.col("nights") / days).alias("occupancy")))
+
+
+def orphans(bookings: DataFrame, properties: DataFrame) -> DataFrame:
+    """Bookings whose listing is NULL or matches no property."""
+    b = bookings.select("booking_id", "listing_id")
+    known = properties.select("listing_id").where(F.col("listing_id").isNotNull()).distinct()
     missing = b.where(F.col("listing_id").isNull()).withColumn("reason", F.lit("null_listing"))
     unknown = (b.where(F.col("listing_id").isNotNull()).join(known, "listing_id", "left_anti")
                .select("booking_id", "listing_id").withColumn("reason", F.lit("unknown_listing")))
     return missing.unionByName(unknown)
 
 
-def approx_listings_by_month(bookings_dim: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_listings_by_month(bookings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per month: exact bookings and an estimate of distinct listings (HyperLogLog++,
     relative standard deviation ``rsd``)."""
-    b = active_versions(bookings_dim).where(F.col("listing_id").isNotNull() & F.col("booking_date").isNotNull())
+    b = bookings.where(F.col("listing_id").isNotNull() & F.col("booking_date").isNotNull())
     return (b.groupBy(month_of("booking_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("bookings"),
                  F.approx_count_distinct("listing_id", rsd).cast("bigint").alias("approx_listings")))
 
 
-def approx_amount_percentiles(bookings_dim: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_amount_percentiles(bookings: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per stay label: count and approximate 50th/90th/99th percentile amounts
     (values present in the group; rank error at most n / ``accuracy``)."""
-    b = active_versions(bookings_dim).where(F.col("booking_amount").isNotNull())
+    b = bookings.where(F.col("booking_amount").isNotNull())
     q = F.percentile_approx("booking_amount", [0.5, 0.9, 0.99], accuracy)
     return (b.groupBy("booking_details")
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
@@ -126,35 +136,39 @@ def host_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio(build_gold(spark, data_dir, DEFAULT_RUN_TS))
 
 
-def _bookings_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    from strata.plans.gold import dim_bookings
-    return dim_bookings(spark, data_dir)
+def _current(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+    """The latest record of each business key, typed."""
+    return load_source(bronze(spark, data_dir, entity), entity)
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings, nights, revenue and fees per month of booking date."""
-    return revenue_by_month(_bookings_dim(spark, data_dir))
+    return revenue_by_month(_current(spark, data_dir, "bookings"))
 
 
 def listing_nights_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings and nights per listing and month."""
-    return nights_by_listing_month(_bookings_dim(spark, data_dir))
+    return nights_by_listing_month(_current(spark, data_dir, "bookings"))
+
+
+def listing_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's occupancy per month."""
+    return occupancy(_current(spark, data_dir, "bookings"))
 
 
 def orphan_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings whose listing is NULL or unknown, with the reason."""
-    from strata.plans.gold import dim_properties
-    return orphans(_bookings_dim(spark, data_dir), dim_properties(spark, data_dir))
+    return orphans(_current(spark, data_dir, "bookings"), _current(spark, data_dir, "listings"))
 
 
 def approx_active_listings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct booked listings per month."""
-    return approx_listings_by_month(_bookings_dim(spark, data_dir))
+    return approx_listings_by_month(_current(spark, data_dir, "bookings"))
 
 
 def approx_amount_percentiles_by_stay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile amounts per stay label."""
-    return approx_amount_percentiles(_bookings_dim(spark, data_dir))
+    return approx_amount_percentiles(_current(spark, data_dir, "bookings"))
 
 
 # -- reference SQL (DuckDB, over the landed tables) ---------------------------------
@@ -191,6 +205,10 @@ LISTING_NIGHTS_BY_MONTH_SQL = (
     f"CAST(SUM(nights_booked) AS BIGINT) AS nights FROM ({DIM_BOOKINGS_SQL}) "
     "WHERE listing_id IS NOT NULL AND booking_date IS NOT NULL GROUP BY 1, 2")
 
+LISTING_OCCUPANCY_SQL = (
+    "SELECT listing_id, month, nights, CAST(day(last_day(month)) AS INTEGER) AS days, "
+    f"nights / CAST(day(last_day(month)) AS DOUBLE) AS occupancy FROM ({LISTING_NIGHTS_BY_MONTH_SQL})")
+
 ORPHAN_BOOKINGS_SQL = (
     f"SELECT booking_id, listing_id, 'null_listing' AS reason FROM ({DIM_BOOKINGS_SQL}) WHERE listing_id IS NULL "
     f"UNION ALL SELECT booking_id, listing_id, 'unknown_listing' FROM ({DIM_BOOKINGS_SQL}) b "

@@ -16,6 +16,7 @@ CASES = {
     "host_portfolio": (reports.host_portfolio, reports.HOST_PORTFOLIO_SQL),
     "monthly_revenue": (reports.monthly_revenue, reports.MONTHLY_REVENUE_SQL),
     "listing_nights_by_month": (reports.listing_nights_by_month, reports.LISTING_NIGHTS_BY_MONTH_SQL),
+    "listing_occupancy": (reports.listing_occupancy, reports.LISTING_OCCUPANCY_SQL),
     "orphan_bookings": (reports.orphan_bookings, reports.ORPHAN_BOOKINGS_SQL),
     "silver_bookings": (silver.silver_bookings, silver.SILVER_BOOKINGS_SQL),
     "silver_hosts": (silver.silver_hosts, silver.SILVER_HOSTS_SQL),
