@@ -71,17 +71,15 @@ def point_in_time(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) ->
                       read_stamp("created_at").alias("_t"))
               .select("booking_id", lenient_int("_lid").alias("listing_id"), "_t")
               .where(F.col("_t").isNotNull()))
-    lrec = stamped_records(listings, "listing_id").select(
+    lstates = stamped_records(listings, "listing_id").select(
         F.col("_key").alias("listing_id"), F.col("_stamp").alias("stamp"),
         lenient_int("price_per_night").alias("price_then"), lenient_int("host_id").alias("host_id_then"))
-    lstates = H.validity(lrec, "listing_id", "stamp", ["price_then", "host_id_then"])
-    hrec = stamped_records(hosts, "host_id").select(
+    hstates = stamped_records(hosts, "host_id").select(
         F.col("_key").alias("host_id"), F.col("_stamp").alias("stamp"),
         F.col("is_superhost").alias("superhost_then"))
-    hstates = H.validity(hrec, "host_id", "stamp", ["superhost_then"])
-    with_listing = H.as_of_join(events, "listing_id", "_t", lstates, "listing_id", "valid_from", "valid_to",
+    with_listing = H.as_of_join(events, "listing_id", "_t", lstates, "listing_id", "stamp", None,
                                 ["price_then", "host_id_then"])
-    with_host = H.as_of_join(with_listing, "host_id_then", "_t", hstates, "host_id", "valid_from", "valid_to",
+    with_host = H.as_of_join(with_listing, "host_id_then", "_t", hstates, "host_id", "stamp", None,
                              ["superhost_then"])
     return with_host.select("booking_id", "listing_id", "price_then", "host_id_then", "superhost_then")
 

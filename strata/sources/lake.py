@@ -14,7 +14,6 @@ the table for a first load.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.sources import paths
@@ -30,6 +29,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()     # version folders that this object wrote
 
     # -- layout -----------------------------------------------------------
     def table_dir(self, db: str, name: str) -> str:
@@ -118,6 +118,7 @@ class Lake:
         Returns the new version."""
         path = self._next_path(db, name)
         df.write.mode("errorifexists").parquet(path)
+        self._written.add(path)
         self.register(db, name, path)
         return self._load(path)
 
@@ -152,6 +153,7 @@ class Lake:
         if path is None:
             path = self._next_path(db, name)
             laid_out.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
+            self._written.add(path)
             self.register(db, name, path)
         else:
             (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -161,6 +163,25 @@ class Lake:
                 self.spark.catalog.refreshTable(f"{db}.{name}")
         return self._load(path)
 
+    def retain(self, db: str, name: str, keep: int = 2) -> DataFrame:
+        """Remove stored versions of a table beyond its newest ``keep`` and list
+        all versions: version, kept, row_count (NULL when removed).
+
+        Only versions written through this object are removed; those of earlier
+        runs stay. The current version always stays. DataFrames that still read
+        a removed version fail, so call this when no job uses it any more."""
+        if keep < 1:
+            raise ValueError("at least the current version must be kept")
+        stored = self.versions(db, name)
+        for path in stored[:-keep]:
+            if path in self._written:
+                paths.remove_own(self.spark, path)
+                self._written.remove(path)
+        left = {int(path.rsplit("/v", 1)[1]): path for path in self.versions(db, name)}
+        rows = [(v, v in left, self._load(left[v]).count() if v in left else None)
+                for v in range(1, max(left, default=0) + 1)]
+        return self.spark.createDataFrame(rows, "version int, kept boolean, row_count bigint")
+
     def publish(self, df: DataFrame, db: str, name: str) -> DataFrame:
         """Create ``db.name`` as a new table from ``df``.
 
@@ -168,5 +189,6 @@ class Lake:
         only once it is complete; if writing fails, the published table stays."""
         path = self._next_path(db, name)
         df.write.mode("errorifexists").parquet(path)
+        self._written.add(path)
         self.register(db, name, path)
         return self.spark.read.parquet(path)

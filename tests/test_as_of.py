@@ -32,6 +32,13 @@ def test_as_of_rows_by_hand(spark):
                                              (9, None), (10, None)]
 
 
+def test_states_without_end_hold_until_the_next(spark):
+    events = spark.createDataFrame([(1, 1, day(4)), (2, 1, day(5)), (3, 1, day(-1))], "id int, k int, t timestamp")
+    states = spark.createDataFrame([(1, day(0), 5), (1, day(5), None)], "k int, a timestamp, price int")
+    found = as_of_join(events, "k", "t", states, "k", "a", None, ["price"], prefix="then_")
+    assert sorted((r.id, r.then_price) for r in found.collect()) == [(1, 5), (2, None), (3, None)]
+
+
 @pytest.mark.parametrize("parts", ["1", "13"])
 def test_as_of_matches_plain_search(spark, parts):
     """Half of all events ask for one key, which then spans many partitions."""

@@ -107,3 +107,18 @@ def test_second_session_is_not_a_first_load(spark, small_dir):
     runs = sorted(tuple(r) for r in first_load_detection(spark, small_dir).collect())
     expected = dim_hosts(spark, small_dir).count()
     assert runs == [(1, True, expected), (2, False, expected)]
+
+
+def test_retention_removes_only_own_old_versions(spark, tmp_path):
+    """Versions of an earlier run and other tables stay; a second call changes nothing."""
+    earlier, lake = Lake(spark, str(tmp_path)), Lake(spark, str(tmp_path))
+    earlier.overwrite(spark.range(1), "retain_db", "t")
+    for n in (2, 3, 4):
+        lake.overwrite(spark.range(n), "retain_db", "t")
+        lake.overwrite(spark.range(n), "retain_db", "other")
+    expected = [(1, True, 1), (2, False, None), (3, True, 3), (4, True, 4)]
+    for _ in range(2):
+        assert sorted(tuple(r) for r in lake.retain("retain_db", "t", keep=2).collect()) == expected
+    assert spark.table("retain_db.t").count() == 4 and len(lake.versions("retain_db", "other")) == 3
+    with pytest.raises(ValueError):
+        lake.retain("retain_db", "t", keep=0)
