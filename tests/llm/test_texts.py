@@ -8,7 +8,7 @@ import re
 
 import xxhash
 
-from strata.llm import fingerprints, language, licences, near_copies, repeats
+from strata.llm import fingerprints, language, licence_notices, licences, near_copies, repeats
 from strata.llm.components import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -112,6 +112,29 @@ def test_licences_are_found_anywhere(spark):
     assert found == {0: ["Apache-2.0"], 1: ["MIT"], 2: [], 3: [], 4: [], 5: ["BSD"]}
 
 
+def licences_of(spark, texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.licences for r in sorted(licences.scan(df).collect())]
+
+
+def test_whole_licences_give_their_own_name(spark):
+    """Also those that quote others, as the Mozilla licence does with the GNU licences."""
+    names, texts = zip(*licence_notices.whole_texts())
+    assert licences_of(spark, texts) == [[name] for name in names]
+
+
+def test_common_wordings_of_licences(spark):
+    header = "you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by the " \
+             "Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    given = {"Licensed under the MIT License": ["MIT"], header.format("Affero", "3"): ["AGPL-3.0"],
+             header.format("Lesser", "2.1"): ["LGPL-2.1"], "Distributed under the ISC license.": ["ISC"],
+             "This data is released under CC0 1.0.": ["CC0-1.0"], "available under the Eclipse Public License 2.0": ["EPL-2.0"],
+             "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+             "// SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0) OR MIT\nint x": ["GPL-2.0", "MIT"],
+             "Licensed under the GPL": ["GPL"], "They moved here under the old licence of the town": []}
+    assert licences_of(spark, given) == list(given.values())
+
+
 def test_languages_of_held_out_documents(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     rows = language.document_languages(spark, mid_dir).where("held_out").join(docs, "doc_id").collect()
