@@ -6,8 +6,9 @@ window is compared by MinHash: it is a candidate for a notice if any of the 64
 lowest shingle hashes agree. A window that holds a notice shares at least an
 eighth of its shingles with it, so it is missed with a probability below
 0.0002. Candidates are then checked word by word: at least 0.8 of the notice's
-shingles of three words must stand in the window, among them most of those that
-set the notice apart from a similar one of another licence. Tags (SPDX-License-Identifier) are read as they are."""
+shingles of three words must stand in the window, among them all that hold a
+version number and most of those that set the notice apart from a similar one
+of another licence. Tags (SPDX-License-Identifier) are read as they are."""
 
 from __future__ import annotations
 
@@ -28,6 +29,8 @@ SHINGLE = 3
 CONTAINED = 0.8
 BANDS = 64
 _SLICE = 4 << 20
+#: Longer notices have numbered paragraphs; only numbers in their titles tell the version.
+_LONG, _TITLE = 100, 14
 _FINEST = 4
 _TOP = np.uint64(48)
 _TAG = re.compile(rb"spdx license identifier +")
@@ -79,6 +82,7 @@ class Notices:
         if short := [self.names[i] for i, f in enumerate(found) if len(f) < SHINGLE]:
             raise ValueError(f"notices of fewer than {SHINGLE} words: {short}")
         self.shingles = [shingles(f) for f in found]
+        self.numbers = [{s for s in shingles(f if len(f) <= _LONG else f[:_TITLE]) if re.search(rb"\d", b" ".join(s))} for f in found]
         self.apart, self.quoted = self.compared()
         classes = defaultdict(list)                 # half a window, in shingles: notices
         for i, f in enumerate(found):
@@ -114,7 +118,7 @@ class Notices:
         """Share of a notice's shingles in a window; 0 if it isn't this notice."""
         own = self.shingles[i]
         share = len(own & window) / len(own)
-        if share < CONTAINED or any(2 * len(d & window) <= len(d) for d in self.apart[i]):
+        if share < CONTAINED or not self.numbers[i] <= window or any(2 * len(d & window) <= len(d) for d in self.apart[i]):
             return 0.0
         return share
 

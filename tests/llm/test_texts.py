@@ -135,6 +135,15 @@ def test_common_wordings_of_licences(spark):
     assert licences_of(spark, given) == list(given.values())
 
 
+def test_versions_of_licences_differ(spark):
+    given = {"This work is licensed under the GNU General Public License, version 2": ["GPL-2.0"],
+             "This work is licensed under the GNU General Public License, version 3": ["GPL-3.0"],
+             "This work is licensed under the GNU General Public License, version 7": ["GPL"],
+             "Licensed under the Apache License, Version 1.1": ["Apache-1.1"], "Licensed under CC BY 3.0": ["CC-BY-3.0"],
+             "This work is licensed under a Creative Commons Attribution 2.5 License": ["CC-BY-2.5"]}
+    assert licences_of(spark, given) == list(given.values())
+
+
 def test_languages_of_held_out_documents(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     rows = language.document_languages(spark, mid_dir).where("held_out").join(docs, "doc_id").collect()
