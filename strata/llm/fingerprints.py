@@ -7,9 +7,9 @@ text has spots, some rarer words chosen by their hash mark spots as well, and
 the first content words stand for themselves.
 
 Repeated spots are numbered, so the set also tells how often each occurs. A
-fingerprint is the size of the set and its members with the lowest hashes, as
-text; two are compared by the Jaccard similarity of their sets, exactly for
-short texts and within a few hundredths for long ones."""
+fingerprint is the size of the set, a digest of all its members and those with
+the lowest hashes, as text, so it differs as soon as the sets do. Texts are
+compared by the Jaccard similarity of their whole sets."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ au aux ce dans du elle est et il la le les ne pas pour que qui sur un une
 como con del el en es las lo los más no para por se su una y""".split()
 CONTENT_WORDS = 2
 OPENING = 16
-MEMBERS = 128                           # kept in a fingerprint
+MEMBERS = 128                           # written out in a fingerprint
 RARE = 8                                # one content word in so many marks a spot
 
 _HALF, _LOW = np.uint64(32), np.uint64(0xFFFFFFFF)
@@ -51,8 +51,8 @@ _MAYBE[_KNOWN & np.uint64(0xFFFF)] = True
 
 
 class Spots:
-    """Fingerprints of a batch of texts: ``kept`` has the text's place in the
-    upper half of each number and the spot's hash in the lower, ascending."""
+    """Spots of a batch of texts: ``kept`` has the text's place in the upper
+    half of each number and the spot's hash in the lower, ascending."""
 
     def __init__(self, kept: np.ndarray, sizes: np.ndarray):
         self.kept, self.sizes = kept, sizes
@@ -66,32 +66,22 @@ class Spots:
     def as_text(self) -> list[str]:
         """Each text's fingerprint."""
         data = (self.kept & _LOW).astype("<u4")
-        return [base64.b64encode(n.tobytes() + data[a:b].tobytes()).decode()
+        return [base64.b64encode(n.tobytes() + hashlib.blake2b(data[a:b], digest_size=16).digest()
+                                 + data[a:min(b, a + MEMBERS)].tobytes()).decode()
                 for n, a, b in zip(self.sizes.astype("<u4"), self.cuts.tolist(), self.cuts[1:].tolist())]
 
-    def reach(self) -> np.ndarray:
-        """Highest hash up to which all spots of each text are kept."""
-        full = self.sizes > MEMBERS
-        out = np.full(len(self.sizes), _LOW)
-        out[full] = self.kept[self.cuts[1:][full] - 1] & _LOW
-        return out
-
 
 def likeness(a: Spots, b: Spots) -> np.ndarray:
     """Jaccard similarity of each text of ``a`` with that of ``b``; texts
     without any spot are alike."""
-    reach = np.minimum(a.reach(), b.reach())
-
-    def sizes(x: np.ndarray) -> np.ndarray:
-        text = (x >> _HALF).astype(np.int64)
-        return np.bincount(text[(x & _LOW) <= reach[text]], minlength=len(reach))
-    both = sizes(np.intersect1d(a.kept, b.kept, assume_unique=True))
-    either = sizes(a.kept) + sizes(b.kept) - both
+    shared = np.intersect1d(a.kept, b.kept, assume_unique=True) >> _HALF
+    both = np.bincount(shared.astype(np.int64), minlength=len(a.sizes))
+    either = a.sizes + b.sizes - both
     return np.where(either, both / np.maximum(either, 1), 1.0)
 
 
 def spots(column: pa.Array) -> Spots:
-    """Fingerprints of a text column."""
+    """Spots of a text column."""
     own, counts = _hashes(column)
     common = _MAYBE[own & np.uint64(0xFFFF)]
     some = np.flatnonzero(common)
@@ -118,9 +108,8 @@ def spots(column: pa.Array) -> Spots:
     again = (place - np.maximum.accumulate(np.where(fresh, place, 0))).astype(np.uint64)
     found = np.where(again > 0, (found & ~_LOW) | (words.mix((found & _LOW) + (again << _HALF)) & _LOW), found)
     found = np.unique(found)
-    of = (found >> _HALF).astype(np.int64)
-    sizes = np.bincount(of, minlength=len(counts))
-    return Spots(found[np.arange(len(found)) - (np.cumsum(sizes) - sizes)[of] < MEMBERS], sizes)
+    sizes = np.bincount((found >> _HALF).astype(np.int64), minlength=len(counts))
+    return Spots(found, sizes)
 
 
 def with_next(docs: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import re
 
+import pyarrow as pa
 import xxhash
 
 from strata.llm import fingerprints, language, licence_notices, licences, near_copies, repeats
@@ -102,6 +103,17 @@ def test_fingerprints_follow_edits(docs):
     assert rows[7].near_next < 0.2 and rows[8].near_next > 0.5       # the next one holds the same passage
 
 
+def test_long_texts_are_compared_whole():
+    """Any changed word counts, however many spots a text has."""
+    base = [f"the w{k} v{k}" for k in range(3000)]
+    changed = [[*base[:k], f"the x{k} y{k}", *base[k + 1:]] for k in range(100, 3000, 290)]
+    found = fingerprints.spots(pa.array([" ".join(t) for t in [base, *changed]]))
+    assert len(set(found.as_text())) == len(changed) + 1
+    sets = [set((found.kept[a:b] & 0xFFFFFFFF).tolist()) for a, b in zip(found.cuts, found.cuts[1:])]
+    alike = fingerprints.likeness(found.part(0, len(changed)), found.part(1, len(changed) + 1))
+    assert alike.tolist() == [len(a & b) / len(a | b) for a, b in zip(sets, sets[1:])] and 0.99 < alike.min() <= alike.max() < 1
+
+
 def test_licences_are_found_anywhere(spark):
     """The notices' words in other cases and places, and a text that only mentions one."""
     filler = " ".join(f"filler{k}" for k in range(90))
