@@ -25,10 +25,24 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-copies, that with the smallest
-    key. Documents without a key stay."""
-    extra = near_copies.near_copies(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(stored(extra, "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-copies, that with the smallest key.
+    Documents without a key stay."""
+    found = near_copies.near_copies(docs)
+    listed = stored(found.where("doc_id is not null").groupBy("doc_id")
+                    .agg(F.count(F.lit(1)).alias("n_rows"), F.max(F.expr("doc_id != component_id")).alias("extra"))
+                    .where("n_rows > 1 or extra"), "near-copies")
+    kept = docs.join(listed, "doc_id", "left_anti").select(docs.columns)
+    repeated = listed.where("n_rows > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    # Rows that share a key are told apart by their fingerprints.
+    fingerprint = F.udf(lambda text: f"{near_copies.fingerprint((text or '').encode()):016x}")
+    rows = (docs.join(repeated, "doc_id", "left_semi")
+            .select("doc_id", fingerprint("text").alias("fingerprint"), F.struct(*docs.columns).alias("row"))
+            .groupBy("doc_id", "fingerprint").agg(F.min_by("row", F.struct("row.text")).alias("row")))
+    first = found.where("doc_id = component_id").select("doc_id", "fingerprint").distinct()
+    one = rows.join(first, ["doc_id", "fingerprint"]).groupBy("doc_id").agg(F.min_by("row", "fingerprint").alias("row"))
+    return kept.unionByName(one.select("row.*"))
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -99,4 +99,14 @@ def test_pipeline_takes_odd_rows(spark, small_dir):
         rows = given
         for _, stage in corpus_pipeline.STAGES:
             rows = stage(spark, rows, small_dir)
-        assert {r.doc_id for r in rows.collect()} == ({3, None} if given is odd else set())
+        assert sorted(str(r.doc_id) for r in rows.collect()) == (["3", "None"] if given is odd else [])
+
+
+def test_one_row_of_each_group_stays(spark, small_dir):
+    """Also where rows share a key: exact copies go, another text under the same key stays."""
+    columns = spark.read.parquet(f"{small_dir}/documents.parquet").schema
+    one, two, three = (" ".join(f"{w}{k}" for k in range(40)) for w in ("one", "two", "three"))
+    given = [(1, one), (1, one), (2, one), (2, two), (2, two), (3, two), (4, three)]
+    rows = spark.createDataFrame([(k, t, "en", "s", len(t)) for k, t in given], columns)
+    kept = corpus_pipeline.drop_near_copies(spark, rows, small_dir).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, one), (2, two), (4, three)]
