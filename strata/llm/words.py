@@ -28,7 +28,7 @@ def numbers(seed: int, count: int) -> np.ndarray:
     return np.random.Generator(np.random.PCG64(seed)).integers(1, 1 << 63, count, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-_BYTE, _PLACE = numbers(1, 256), numbers(2, _PLACES)
+_BYTE, _PLACE, _FAR = numbers(1, 256), numbers(2, _PLACES), numbers(3, 1)[0]
 _BYTE[_WHITE] = 0
 
 
@@ -60,6 +60,8 @@ def hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     lengths = np.diff(np.append(starts, len(data)))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
     terms = _BYTE[data[starts[0]:]] * _PLACE[place % _PLACES]
+    if (stretch := place // _PLACES).any():         # places repeat after so many bytes, their factors don't
+        terms *= np.cumprod(np.append(np.uint64(1), np.full(stretch.max(), _FAR)))[stretch]
     return mix(np.add.reduceat(terms, starts - starts[0]))
 
 
