@@ -200,10 +200,11 @@ def scan(df: DataFrame, notices: list[tuple[str, str]] | None = None, key: str =
                         if share := own.share(i, window):
                             found[t][i] = max(found[t].get(i, (share, -a)), (share, -a))
             best = [own.named(f) if f else {} for f in found]
+            whole = given.tobytes()
             for tag in _TAG.finditer(data.tobytes()):
                 t = int(np.searchsorted(offsets, tag.start(), "right")) - 1
-                line = given[tag.end():min(offsets[t + 1], tag.end() + 200)].tobytes().split(b"\n")[0]
-                for name in tagged(line):
+                stop = whole.find(b"\n", tag.end(), offsets[t + 1])
+                for name in tagged(whole[tag.end():stop if stop >= 0 else offsets[t + 1]]):
                     if name := own.tags.get(name.lower()):
                         best[t][name] = 1.0, int(begin[t] - np.searchsorted(starts, tag.start()))
             best = [{n: v for n, v in b.items() if not any(other.startswith(f"{n}-") for other in b)} for b in best]
