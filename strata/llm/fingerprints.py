@@ -18,6 +18,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ CONTENT_WORDS = 2
 OPENING = 16
 MEMBERS = 128                           # written out in a fingerprint
 RARE = 8                                # one content word in so many marks a spot
+#: Characters that one task compares, about.
+STRETCH_CHARS = 16 << 20
 
 _HALF, _LOW = np.uint64(32), np.uint64(0xFFFFFFFF)
 
@@ -112,23 +115,29 @@ def spots(column: pa.Array) -> Spots:
     return Spots(found, sizes)
 
 
-def with_next(docs: DataFrame) -> DataFrame:
+def with_next(docs: DataFrame, stretch_chars: int = STRETCH_CHARS) -> DataFrame:
     """Deal documents into stretches of ascending ``doc_id`` (NULL first, equal
     ids by text). Each stretch ends with a copy of what follows it, marked
     ``extra``: the start of the next one or, after the last, of the first."""
-    spark = docs.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    shares = [k / parts for k in range(1, parts)]
-    row = docs.agg(F.min("doc_id").alias("low"), F.count(F.lit(1)).alias("n"),
-                   F.count("doc_id").alias("known"),
-                   *([F.percentile_approx("doc_id", shares).alias("cuts")] if shares else [])).first()
-    cuts = np.unique(np.array((row["cuts"] if shares else None) or [], np.int64))
-    cuts = cuts[cuts > row.low] if row.low is not None else cuts
+    row = docs.agg(F.min("doc_id").alias("low"), F.count(F.lit(1)).alias("n"), F.count("doc_id").alias("known"),
+                   F.sum(F.length("text").cast("long")).alias("size")).first()
+    parts = max(1, -(-(row["size"] or 0) // stretch_chars))
     first = row.low if row.known == row.n else None     # the smallest id, which may be NULL
+    cuts = np.zeros(0, np.int64)
+    if parts > 1 and row.known:
+        shares = [k / parts for k in range(1, parts)]
+        near = np.unique(np.array(docs.agg(F.percentile_approx("doc_id", shares).alias("cuts")).first().cuts, np.int64))
+
+        @F.pandas_udf("int")
+        def between(ids):
+            return pd.Series(np.searchsorted(near, ids.to_numpy(np.int64), "right"))
+        # Percentiles are rounded, so each stretch opens with the smallest id that is really there.
+        opening = docs.where("doc_id is not null").select("doc_id", between("doc_id").alias("stretch"))
+        cuts = np.sort([r.cut for r in opening.groupBy("stretch").agg(F.min("doc_id").alias("cut")).collect()])
+        cuts = cuts[cuts > row.low]
 
     @F.pandas_udf("array<int>")
     def stretches(ids):
-        import pandas as pd
         none = ids.isna().to_numpy()
         value = ids.fillna(0).to_numpy(np.int64)
         at = np.where(none, 0, np.searchsorted(cuts, value, "right"))
@@ -139,10 +148,11 @@ def with_next(docs: DataFrame) -> DataFrame:
     dealt = docs.select("doc_id", "text", F.posexplode(stretches("doc_id")).alias("extra", "stretch"))
     wrapped = (F.col("extra") > 0).alias("extra")
     order = ["stretch", "extra", "doc_id", "text"]
-    return dealt.select("doc_id", "text", "stretch", wrapped).repartition("stretch").sortWithinPartitions(*order)
+    return dealt.select("doc_id", "text", "stretch", wrapped).repartition(parts, "stretch").sortWithinPartitions(*order)
 
 
-def fingerprints(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def fingerprints(df: DataFrame, key: str = "doc_id", text: str = "text",
+                 stretch_chars: int = STRETCH_CHARS) -> DataFrame:
     """Fingerprints of every text and of an edited copy, whose last quarter of
     characters is replaced by the start of the next document's text: doc_id,
     n_chars, edited_sha256, fingerprint, edited_fingerprint, and how alike the
@@ -181,8 +191,10 @@ def fingerprints(df: DataFrame, key: str = "doc_id", text: str = "text") -> Data
                 if not extra:
                     own.append((key, value))
                     size += len(value)
+        if own:
+            raise RuntimeError(f"no document follows {own[-1][0]}")
 
-    return with_next(texts_of(df, key, text)).mapInArrow(
+    return with_next(texts_of(df, key, text), stretch_chars).mapInArrow(
         run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
              "near_edited double, near_next double")
 
