@@ -15,7 +15,6 @@ import functools
 import os
 from array import array
 from collections.abc import Iterator
-from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 from strata.llm.columns import binaries, flat, ranges, slices, texts_of
+from strata.llm.tokens import LONGEST_KEPT
 from strata.llm.words import LETTER, MARK
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -174,7 +174,8 @@ def encode(path: str, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     cut[offsets[:-1][some]] = True
     starts = np.flatnonzero(cut)
     found = binaries(data, np.append(starts, len(data))).dictionary_encode()
-    ids = list(map(_word_ids, repeat(path), found.dictionary.cast(pa.large_string()).to_pylist()))
+    ids = [(_word_ids if len(word) <= LONGEST_KEPT else _word_ids.__wrapped__)(path, word)
+           for word in found.dictionary.cast(pa.large_string()).to_pylist()]
     per = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
     code = found.indices.to_numpy()
     lengths = per[code]

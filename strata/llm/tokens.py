@@ -16,7 +16,6 @@ import os
 import re
 import string
 from array import array
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 _SPACE = 0x20
 #: Pieces whose ids a Python worker remembers between batches (about 50 MB).
 _WORDS_KEPT = 200_000
+#: Longer pieces are rare and encoded anew, so that their texts don't fill the memory.
+LONGEST_KEPT = 64
 #: Letters whose words the split pattern keeps whole.
 _LETTERS = string.ascii_letters + "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
 _WORD = re.compile(f" ?[{_LETTERS}]+").fullmatch
@@ -113,7 +114,7 @@ def _piece_ids(path: str, text: str) -> bytes:
 def _encode_pieces(path: str, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Ids of distinct pieces, one piece after another, and how many each has."""
     texts = pieces.cast(pa.large_string()).to_pylist()
-    found = list(map(_piece_ids, repeat(path), texts))
+    found = [(_piece_ids if len(t) <= LONGEST_KEPT else _piece_ids.__wrapped__)(path, t) for t in texts]
     counts = np.fromiter(map(len, found), np.int64, len(found)) // 4
     return np.frombuffer(b"".join(found), np.uint32), counts
 
