@@ -153,8 +153,9 @@ def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
 
 def near_copies(df: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE,
                 radius: int = RADIUS) -> DataFrame:
-    """Each document's fingerprint (16 hexadecimal digits) and component_id, the
-    smallest key reachable over fingerprints within ``radius`` bits.
+    """Each document's fingerprint (16 hexadecimal digits), component_id, the
+    smallest key reachable over fingerprints within ``radius`` bits, and root, the
+    group's smallest fingerprint, which tells groups apart where keys repeat.
 
     A NULL or empty text has fingerprint zero and is linked like any other. Rows
     with equal keys all stay; a NULL key is never the smallest unless all are NULL."""
@@ -164,9 +165,10 @@ def near_copies(df: DataFrame, key: str = "doc_id", text: str = "text", shingle:
     rooted = stored(first.join(groups, first.print == groups.node, "left")
                     .select("print", "first", F.coalesce("root", "print").alias("root")), "rooted")
     smallest = stored(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "smallest")
-    members = stored(rooted.join(smallest, "root").select("print", "component_id"), "members")
+    members = stored(rooted.join(smallest, "root").select("print", "component_id", "root"), "members")
+    digits = {c: F.lower(F.lpad(F.hex(c), 16, "0")) for c in ("print", "root")}
     return docs.join(members, "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", digits["print"].alias("fingerprint"), "component_id", digits["root"].alias("root"))
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
