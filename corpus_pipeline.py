@@ -15,12 +15,12 @@ from strata.llm.columns import stored
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: NULL texts and those without a letter.
-    The others keep their language; one that had none gets the language found."""
+    The others get the language found in their text, whatever they were labelled."""
     model = language.trained(docs, "lang", "text", "doc_id")
     found = language.identify(docs, model)
     # Without a single labelled text nothing can be found; letters then decide alone.
     accepted = F.col("lang_pred") != language.UNKNOWN if model.languages else language.has_letter(F.col("row.text"))
-    name = F.coalesce("row.lang", F.when(F.col("lang_pred") != language.UNKNOWN, F.col("lang_pred")))
+    name = F.coalesce(F.when(F.col("lang_pred") != language.UNKNOWN, F.col("lang_pred")), "row.lang")
     return found.where(accepted).select(*[name.alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
@@ -40,8 +40,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     rows = (docs.join(repeated, "doc_id", "left_semi")
             .select("doc_id", fingerprint("text").alias("fingerprint"), F.struct(*docs.columns).alias("row"))
             .groupBy("doc_id", "fingerprint").agg(F.min_by("row", F.struct("row.text")).alias("row")))
-    first = found.where("doc_id = component_id").select("doc_id", "fingerprint").distinct()
-    one = rows.join(first, ["doc_id", "fingerprint"]).groupBy("doc_id").agg(F.min_by("row", "fingerprint").alias("row"))
+    first = found.where("doc_id = component_id").select("doc_id", "fingerprint", "root").distinct()
+    one = rows.join(first, ["doc_id", "fingerprint"]).groupBy("doc_id", "root").agg(F.min_by("row", "fingerprint").alias("row"))
     return kept.unionByName(one.select("row.*"))
 
 
