@@ -138,6 +138,24 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
                       found.cast("int").alias("found_fields"))
 
 
+def parsed(lines: DataFrame) -> DataFrame:
+    """Every line with what can be told without knowing its file's header:
+    whether its quotes are closed, and its values."""
+    line = F.col("line")
+    return lines.select("*", balanced(line).alias("closed"), field_values(raw_fields(line)).alias("fields"))
+
+
+def parsed_kind(header_no: Column, header_line: Column, width: Column) -> Column:
+    """Kind of a parsed line, once the header is known; the same as ``classify``."""
+    line = F.col("line")
+    return (F.when(F.col("line_no") == header_no, F.lit(HEADER))
+            .when(line.rlike(BLANK), F.lit(BLANK_LINE))
+            .when(line == header_line, F.lit(HEADER_REPEAT))
+            .when(~F.col("closed"), F.lit(UNCLOSED_QUOTE))
+            .when(F.size("fields") != width, F.lit(FIELD_COUNT))
+            .otherwise(F.lit(RECORD)))
+
+
 def lines_schema() -> T.StructType:
     return T.StructType([T.StructField("rel_url", T.StringType()),
                          T.StructField("line_no", T.LongType()),

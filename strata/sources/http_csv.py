@@ -1,11 +1,9 @@
 """CSV files addressed by a base URL plus a relative URL.
 
-The file is read through Hadoop's filesystem layer (file://, hdfs://, s3a://
-and any other configured scheme), split into physical lines by Spark's text
-reader, and parsed by the same expressions as landed feed lines, so the
-records are identical to those of ``csv_lines.csv_records`` for the same text.
-Line order comes from ``monotonically_increasing_id``: text splits of one file
-are numbered in file order, and ids grow within a split.
+http, https and file addresses are fetched by Spark tasks (see ``addresses``);
+other schemes (hdfs, s3a and any that is configured) are read through Hadoop's
+filesystem layer. Lines are parsed by the same expressions as landed feed lines,
+so the records are identical to those of ``csv_lines.csv_records`` for the same text.
 """
 
 from __future__ import annotations
@@ -14,26 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.sources import csv_lines, paths
-
-
-def join_url(base_url: str, rel_url: str) -> str:
-    return f"{base_url.rstrip('/')}/{rel_url.lstrip('/')}"
+from strata.sources.addresses import address_lines, first_line, join_url, readable
 
 
 def url_lines(spark: SparkSession, base_url: str, rel_url: str) -> DataFrame:
-    """``(rel_url, line_no, line)`` rows of the file at base + relative URL.
-
-    Raises FileNotFoundError naming the URL when nothing is there."""
-    url = join_url(base_url, rel_url)
-    if not paths.exists(spark, url):
-        raise FileNotFoundError(f"source file not found: {url}")
-    text = spark.read.option("lineSep", "\n").text(url)
+    """``(rel_url, line_no, line)`` rows of a file read through Hadoop. Text splits
+    of one file are numbered in file order, and ids grow within a split."""
+    text = spark.read.option("lineSep", "\n").text(join_url(base_url, rel_url))
     return text.select(F.lit(rel_url).alias("rel_url"),
                        F.monotonically_increasing_id().alias("line_no"),
                        F.regexp_replace(F.col("value"), "\r$", "").alias("line"))
 
 
 def read_csv_url(spark: SparkSession, base_url: str, rel_url: str) -> DataFrame:
-    """Records of the CSV file at base + relative URL, named by its header."""
-    lines = url_lines(spark, base_url, rel_url).checkpoint(eager=True)
-    return csv_lines.csv_records(lines, rel_url)
+    """Records of the CSV file at base + relative URL, named by its header.
+
+    Raises FileNotFoundError naming the URL when nothing is there."""
+    if readable(base_url):
+        header = first_line(base_url, rel_url)
+        return csv_lines.records_of(address_lines(spark, base_url, [rel_url]), rel_url, 0, header)
+    if not paths.exists(spark, join_url(base_url, rel_url)):
+        raise FileNotFoundError(f"source file not found: {join_url(base_url, rel_url)}")
+    lines = url_lines(spark, base_url, rel_url)
+    header = lines.first()
+    return csv_lines.records_of(lines, rel_url, 0, header["line"] if header else "")

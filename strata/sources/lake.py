@@ -14,13 +14,17 @@ the table for a first load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from strata.sources import paths
 
 SUCCESS_MARKER = "_SUCCESS"
+#: Parts of a stored version of a history: all open rows, and those it closed.
+OPEN, CLOSED = "open", "closed"
 #: Partition column of bucketed tables; readers never see it.
 BUCKET = "_bucket"
+#: Partition column of histories that are read by name.
+PART = "_part"
 
 
 class Lake:
@@ -30,6 +34,7 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self._written: set[str] = set()     # version folders that this object wrote
+        self._histories: dict[str, bool] = {}   # stored versions of histories, and whether they closed rows
 
     # -- layout -----------------------------------------------------------
     def table_dir(self, db: str, name: str) -> str:
@@ -39,15 +44,17 @@ class Lake:
         """Committed version folders of a table, oldest first."""
         base = self.table_dir(db, name)
         found = [d for d in paths.list_dirs(self.spark, base) if d.startswith("v")]
-        return [f"{base}/{d}" for d in found
-                if paths.exists(self.spark, f"{base}/{d}/{SUCCESS_MARKER}")]
+        return [f"{base}/{d}" for d in found if self._committed(f"{base}/{d}")]
+
+    def _committed(self, path: str) -> bool:
+        return any(paths.exists(self.spark, f"{path}/{marker}") for marker in (SUCCESS_MARKER, f"{OPEN}/{SUCCESS_MARKER}"))
 
     def current_path(self, db: str, name: str) -> str | None:
         """The newest committed version (checked newest first, so only the
         newest folders' commit markers are looked at)."""
         base = self.table_dir(db, name)
         for d in sorted((d for d in paths.list_dirs(self.spark, base) if d.startswith("v")), reverse=True):
-            if paths.exists(self.spark, f"{base}/{d}/{SUCCESS_MARKER}"):
+            if self._committed(f"{base}/{d}"):
                 return f"{base}/{d}"
         return None
 
@@ -94,10 +101,17 @@ class Lake:
         location = self._registered_location(db, name)
         if location is None or location.rstrip("/").split(":", 1)[-1].lstrip("/") != \
                 path.rstrip("/").split(":", 1)[-1].lstrip("/"):
-            self.register(db, name, path)
+            if OPEN in paths.list_dirs(self.spark, path):
+                self.register_history(db, name, path)
+            else:
+                self.register(db, name, path)
         return self._load(path)
 
     def _load(self, path: str) -> DataFrame:
+        if OPEN in paths.list_dirs(self.spark, path):
+            now = self.spark.read.parquet(f"{path}/{OPEN}")
+            closed = self._closed_paths(path)
+            return self.spark.read.schema(now.schema).parquet(f"{path}/{OPEN}", *closed)
         df = self.spark.read.parquet(path)
         return df.drop(BUCKET) if BUCKET in df.columns else df
 
@@ -112,6 +126,56 @@ class Lake:
         """Every row, bucket column dropped (same as ``read``, without touching the catalog)."""
         return self._load(self.current_path(db, name))
 
+    # -- histories --------------------------------------------------------
+    # A history's closed rows never change again. Each version stores the rows that
+    # it closed, and all open ones; those closed before stay where they are. So a
+    # load writes what is open and what it closed, however long the history is.
+    def _closed_paths(self, path: str) -> list[str]:
+        """Where the rows lie that were closed up to and with the version at ``path``."""
+        base, last = path.rsplit("/", 1)
+        before = [f"{base}/{d}" for d in paths.list_dirs(self.spark, base) if d.startswith("v") and d <= last]
+        for version in before:
+            if version not in self._histories and self._committed(version):
+                self._histories[version] = CLOSED in paths.list_dirs(self.spark, version)
+        return [f"{version}/{CLOSED}" for version in before if self._histories.get(version)]
+
+    def write_history(self, df: DataFrame, db: str, name: str, is_open: Column, register: bool = True) -> DataFrame:
+        """Store a new version of a history: ``df`` holds every open row, and of the
+        closed ones those that were open before (others stay as they are). The
+        open rows are written last and commit the version. Returns the whole history.
+        Without ``register`` the name follows when the table is read next."""
+        path = self._next_path(db, name)
+        df.where(~is_open).write.mode("errorifexists").parquet(f"{path}/{CLOSED}")
+        df.where(is_open).write.mode("errorifexists").parquet(f"{path}/{OPEN}")
+        if register:
+            self.register_history(db, name, path)
+        return self._load(path)
+
+    def read_open(self, db: str, name: str) -> DataFrame:
+        """Only the open rows of a history."""
+        path = self.current_path(db, name)
+        if path is None:
+            raise LookupError(f"table {db}.{name} does not exist under {self.root}")
+        split = OPEN in paths.list_dirs(self.spark, path)
+        return self.spark.read.parquet(f"{path}/{OPEN}" if split else path)
+
+    def read_closed(self, db: str, name: str) -> DataFrame:
+        """Only the closed rows of a history, as they were when they were closed."""
+        schema, closed = self.read_open(db, name).schema, self._closed_paths(self.current_path(db, name))
+        return self.spark.read.schema(schema).parquet(*closed) if closed else self.spark.createDataFrame([], schema)
+
+    def register_history(self, db: str, name: str, path: str) -> None:
+        """Create ``db.name`` over a history. Read by name, it has one more column,
+        the part that a row lies in."""
+        parts = [f"{path}/{OPEN}", *self._closed_paths(path)]
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.spark.read.parquet(parts[0]).schema)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{db}'")
+        self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
+        self.spark.sql(f"CREATE TABLE `{db}`.`{name}` ({columns}, {PART} string) USING parquet "
+                       f"PARTITIONED BY ({PART}) LOCATION '{path}'")
+        added = " ".join(f"PARTITION ({PART}='{'-'.join(p.rsplit('/', 2)[1:])}') LOCATION '{p}'" for p in parts)
+        self.spark.sql(f"ALTER TABLE `{db}`.`{name}` ADD {added}")
+
     # -- writes -----------------------------------------------------------
     def overwrite(self, df: DataFrame, db: str, name: str) -> DataFrame:
         """Replace the table's rows and schema; safe when ``df`` reads the table.
@@ -173,6 +237,8 @@ class Lake:
         if keep < 1:
             raise ValueError("at least the current version must be kept")
         stored = self.versions(db, name)
+        if any(OPEN in paths.list_dirs(self.spark, path) for path in stored):
+            raise ValueError(f"every version of the history {db}.{name} holds rows of its own")
         for path in stored[:-keep]:
             if path in self._written:
                 paths.remove_own(self.spark, path)

@@ -96,3 +96,74 @@ def test_url_read_missing_file_names_url(spark):
     import pytest
     with pytest.raises(FileNotFoundError, match="reviews.csv"):
         read_csv_url(spark, f"file://{tempfile.mkdtemp()}", "v1/feeds/reviews.csv")
+
+
+def test_files_are_fetched_from_their_addresses(spark, tmp_path):
+    """Names count as they are; one file is missing, one can't be read, two share a sink."""
+    import pytest
+    from strata.plans.ingest import ingest_addresses
+    base = tmp_path / "with space"
+    (base / "v1").mkdir(parents=True)
+    (base / "v1" / "a.csv").write_bytes('id,name\r\n1,"x, y"\r\n\r\n2,é\nid,name\n3\n4,"open'.encode())
+    (base / "v1" / "A.csv ").write_text("id,other,more\n7,8,9")
+    (base / "v1" / "folder.csv").mkdir()
+    rows = [("v1/a.csv", "bronze", "a"), ("v1/A.csv ", "bronze", "b"), ("v1/A.csv", "bronze", "c"), ("v1/folder.csv", "bronze", "d"),
+            ("v1/a.csv", "bronze", "b"), ("v1/a.csv", None, "e"), ("v1/a.csv", "bronze", "a")]
+    manifest = spark.createDataFrame(rows, "p_rel_url string, p_sink_folder string, p_sink_file string")
+    out = str(tmp_path / "out")
+    for _ in range(2):
+        run = ingest_addresses(spark, manifest, base.as_uri(), out)
+        report = {tuple(r[:3]): tuple(r[3:]) for r in run.report().collect()}
+        assert report.pop(("v1/folder.csv", "bronze", "d"))[1].startswith("IsADirectoryError")
+        assert report == {
+            ("v1/a.csv", "bronze", "a"): ("succeeded", None, 2, ["id", "name"]),
+            ("v1/a.csv", "bronze", "b"): ("succeeded", None, 2, ["id", "name"]),
+            ("v1/A.csv ", "bronze", "b"): ("succeeded", None, 1, ["id", "other", "more"]),
+            ("v1/A.csv", "bronze", "c"): ("failed", "missing_source", None, None),
+            ("v1/a.csv", None, "e"): ("failed", "missing_field", None, None)}
+        assert sorted(tuple(r) for r in spark.read.parquet(f"{out}/bronze/a").collect()) == [("1", "x, y"), ("2", "é")]
+        assert spark.read.parquet(f"{out}/bronze/b").columns == ["id", "name"]
+    bad = {(r.rel_url, r.reason) for r in spark.read.parquet(f"{out}/{QUARANTINE_DIR}").collect()}
+    assert bad == {("v1/a.csv", "field_count"), ("v1/a.csv", "unclosed_quote")}
+    with pytest.raises(ValueError, match="ftp"):
+        ingest_addresses(spark, manifest, "ftp://somewhere", str(tmp_path / "no"))
+
+
+def test_large_files_are_read_in_ranges(spark, tmp_path):
+    from strata.sources.addresses import address_lines
+    text = "\n".join("x" * (k % 23) for k in range(500))
+    (tmp_path / "f").write_text(text)
+    for size in (100, 1003, 1 << 20):
+        lines = address_lines(spark, tmp_path.as_uri(), ["f"], range_bytes=size)
+        rows = sorted((r.line_no, r.line) for r in lines.collect())
+        assert "\n".join(line for _, line in rows) == text
+        assert all(text[at:at + len(line)] == line for at, line in rows)
+
+
+def test_one_scan_serves_all_entries(spark, tmp_path):
+    """Counted by the rows that leave the source."""
+    scans = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            scans.add(batch.num_rows)
+            yield batch
+    lines = spark.createDataFrame([(f"{n}.csv", k, v) for n in "abcd" for k, v in enumerate(["id", "1", "2"])],
+                                  "rel_url string, line_no long, line string")
+    manifest = spark.createDataFrame([(f"{n}.csv", "bronze", n) for n in "abcd"],
+                                     "p_rel_url string, p_sink_folder string, p_sink_file string")
+    run = ingest(spark, manifest, lines.mapInArrow(seen, lines.schema), str(tmp_path))
+    assert {r.row_count for r in run.landed().collect()} == {2} and scans.value == 12
+
+
+def test_a_retried_file_leaves_a_shared_sink_alone(spark, tmp_path, monkeypatch):
+    """b.csv comes after a.csv and holds the sink, also if a.csv is landed later."""
+    from strata.plans import ingest as plans
+    lines = spark.createDataFrame([(f"{n}.csv", k, v) for n in "ab" for k, v in enumerate(["id", n])],
+                                  "rel_url string, line_no long, line string")
+    manifest = spark.createDataFrame([(f"{n}.csv", "bronze", "one") for n in "ab"],
+                                     "p_rel_url string, p_sink_folder string, p_sink_file string")
+    plans.ingest(spark, manifest.where("p_rel_url = 'b.csv'"), lines, str(tmp_path))
+    (row,) = plans.ingest(spark, manifest, lines, str(tmp_path)).landed().collect()
+    assert row.source_url == "b.csv"
+    assert [r.id for r in spark.read.parquet(f"{tmp_path}/bronze/one").collect()] == ["b"]
