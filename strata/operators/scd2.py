@@ -224,20 +224,31 @@ def merge(target: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts,
             .unionByName(fresh.select(*columns)))
 
 
+def _newer(target: DataFrame, source: DataFrame, spec: DimensionSpec, backdated_from=None) -> DataFrame:
+    """Source rows after the caller's mark, else the dimension's; none may lack its key."""
+    mark = backdated_from if backdated_from is not None else (target_stats(target, spec)[0] or SENTINEL_TS)
+    return _guard_keys(source.where(F.col(spec.change_column) > ts_literal(mark)), spec)
+
+
 def expired_versions(target: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts,
                      backdated_from=None) -> DataFrame:
     """The active versions a load would close because a tracked column changed."""
-    merged = merge(target, source, spec, run_ts, backdated_from)
-    return merged.where(~F.col(ACTIVE) & (F.col(END) == ts_literal(run_ts)))
+    src = one_per_key(_newer(target, source, spec, backdated_from), spec).alias("s")
+    known = [c for c in spec.tracked if c in source.columns and c in target.columns]
+    t, key, stamp = active_versions(target).alias("t"), spec.business_key, spec.change_column
+    closing = (F.col(f"s.{key}") == F.col(f"t.{key}")) & (F.col(f"s.{stamp}") > F.col(f"t.{stamp}")) & changed("s", "t", known)
+    return t.join(src, closing, "left_semi").withColumns({END: ts_literal(run_ts), ACTIVE: F.lit(False)})
 
 
 def inserted_versions(target: DataFrame, source: DataFrame, spec: DimensionSpec, run_ts,
                       backdated_from=None) -> DataFrame:
     """Versions a load opens for business keys the dimension has never seen."""
-    merged = merge(target, source, spec, run_ts, backdated_from)
-    known = target.select(spec.business_key).distinct()
-    return (merged.where(F.col(ACTIVE) & (F.col(START) == ts_literal(run_ts)))
-            .join(known, spec.business_key, "left_anti"))
+    src = one_per_key(_newer(target, source, spec, backdated_from), spec)
+    new = src.join(active_versions(target).select(spec.business_key), spec.business_key, "left_anti")
+    keyed = assign_dense_keys(new, spec.business_key, spec.surrogate_key, base=max_key(target, spec.surrogate_key))
+    missing = {c: F.lit(None).cast(kind) for c, kind in target.dtypes if c not in source.columns and c not in spec.version_columns}
+    return validity_columns(keyed, run_ts).withColumns(missing).select(
+        *target.columns, *[c for c in source.columns if c not in target.columns])
 
 
 __all__ = ["DimensionSpec", "START", "END", "ACTIVE", "dimension_schema", "empty_template",

@@ -31,7 +31,7 @@ from strata.plans.silver import TYPERS
 from strata.session import new_run_dir, run_concurrently
 from strata.sources.csv_lines import csv_records
 from strata.sources.lake import BUCKET, Lake
-from strata.sources.tables import bronze, read_table
+from strata.sources.tables import BRONZE_COLUMNS, bronze, read_table
 
 # Dimension definitions: business key, surrogate key and tracked columns.
 HOSTS = DimensionSpec("host_id", "Dim_HostingsKey",
@@ -77,8 +77,10 @@ def latest_records(bronze_df: DataFrame, entity: str) -> DataFrame:
     """Latest landed record per business key (by created_at read as a
     timestamp, NULL or unreadable oldest; ties by the other columns as text,
     descending, NULLs last). Rows whose key is NULL are left out."""
+    # Files may bring their columns in another order, and more of them: these decide last.
+    usual = [c for c in BRONZE_COLUMNS[f"bronze_{entity}"] if c in bronze_df.columns]
     return latest_per_key(bronze_df, business_key(entity), read_stamp("created_at"),
-                          key_name=SPECS[entity].business_key)
+                          usual + [c for c in bronze_df.columns if c not in usual], SPECS[entity].business_key)
 
 
 def load_source(bronze_df: DataFrame, entity: str, run_ts=DEFAULT_RUN_TS,
@@ -94,18 +96,20 @@ def load_source(bronze_df: DataFrame, entity: str, run_ts=DEFAULT_RUN_TS,
 
 
 def load_dimension(lake: Lake, source: DataFrame, spec: DimensionSpec, run_ts,
-                   backdated_from=None, unique: bool = False) -> DataFrame:
+                   backdated_from=None, unique: bool = False, register: bool = True) -> DataFrame:
     """First load when the stored dimension is absent, else a type 2 merge.
     The mark is read from the stored dimension, never from memory. ``unique``
     says the source already holds one row per business key."""
     if spec.buckets:
         return _load_bucketed(lake, source, spec, run_ts, backdated_from, unique)
     if lake.exists(spec.database, spec.table):
-        target = lake.read(spec.database, spec.table)
+        # Every key has an active version with its latest stamp, so the closed
+        # ones are neither read nor written.
+        target = lake.read_open(spec.database, spec.table)
         result = scd2.merge(target, source, spec, run_ts, backdated_from, unique=unique)
     else:
         result = scd2.initial_load(source, spec, run_ts, unique=unique)
-    return lake.overwrite(result, spec.database, spec.table)
+    return lake.write_history(result, spec.database, spec.table, F.col(scd2.ACTIVE), register)
 
 
 def _load_bucketed(lake: Lake, source: DataFrame, spec: DimensionSpec, run_ts, backdated_from,
@@ -358,7 +362,7 @@ def replay_monthly(spark: SparkSession, lake: Lake, bronze_df: DataFrame, entity
         if mark is not None and nxt <= mark:
             continue
         rows = stage.where(F.col("_month") == F.lit(month)).drop("_month")
-        load_dimension(lake, load_source(rows, entity, nxt), spec, nxt, unique=True)
+        load_dimension(lake, load_source(rows, entity, nxt), spec, nxt, unique=True, register=False)
     return lake.read(spec.database, spec.table)
 
 
