@@ -14,7 +14,11 @@ the table for a first load.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.sources import paths
 
@@ -168,14 +172,54 @@ class Lake:
         """Create ``db.name`` over a history. Read by name, it has one more column,
         the part that a row lies in."""
         parts = [f"{path}/{OPEN}", *self._closed_paths(path)]
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.spark.read.parquet(parts[0]).schema)
+        self._register_parts(db, name, path, self.spark.read.parquet(parts[0]).schema,
+                             {"-".join(p.rsplit("/", 2)[1:]): p for p in parts})
+
+    def _register_parts(self, db: str, name: str, path: str, schema: StructType, parts: dict[str, str]) -> None:
+        """Create ``db.name`` over parts in folders of their own."""
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{db}'")
         self.spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
         self.spark.sql(f"CREATE TABLE `{db}`.`{name}` ({columns}, {PART} string) USING parquet "
                        f"PARTITIONED BY ({PART}) LOCATION '{path}'")
-        added = " ".join(f"PARTITION ({PART}='{'-'.join(p.rsplit('/', 2)[1:])}') LOCATION '{p}'" for p in parts)
+        added = " ".join(f"PARTITION ({PART}='{part}') LOCATION '{p}'" for part, p in parts.items())
         self.spark.sql(f"ALTER TABLE `{db}`.`{name}` ADD {added}")
 
+    # -- parts --------------------------------------------------------------
+    # A table in parts (hash buckets of its key) can have some of them replaced:
+    # the new version stores only those, and each part's newest folder counts.
+    def write_parts(self, df: DataFrame, db: str, name: str, replaced: Sequence[int]) -> None:
+        """Replace the listed parts of a table by the rows of ``df``, whose column
+        ``BUCKET`` names their part. Readers see the old parts until the new ones
+        are complete, and go on reading those they have begun with."""
+        path, first = self._next_path(db, name), self.current_path(db, name) is None
+        rows = df.where(F.col(BUCKET).isin(*replaced))
+        filled = {r[0] for r in rows.select(BUCKET).distinct().collect()}
+        for part in sorted(set(replaced) - filled):         # a part without rows replaces one that had some
+            df.drop(BUCKET).limit(0).write.parquet(f"{path}/{BUCKET}={part}")
+        rows.repartition(max(1, len(filled)), BUCKET).write.mode("append").partitionBy(BUCKET).parquet(path)
+        schema = df.drop(BUCKET).schema
+        known = None if first else self._registered_location(db, name)
+        if known is None or self.spark.table(f"{db}.{name}").drop(PART).schema.names != schema.names:
+            self._register_parts(db, name, path, schema, {str(k): p for k, p in self.part_paths(db, name).items()})
+            return
+        for part in replaced:                               # one by one, so the name is always there
+            self.spark.sql(f"ALTER TABLE `{db}`.`{name}` PARTITION ({PART}='{part}') SET LOCATION '{path}/{BUCKET}={part}'")
+        self.spark.catalog.refreshTable(f"{db}.{name}")
+
+    def part_paths(self, db: str, name: str) -> dict[int, str]:
+        """The newest folder of each part."""
+        found: dict[int, str] = {}
+        for version in self.versions(db, name):
+            found |= {int(d.split("=")[1]): f"{version}/{d}" for d in paths.list_dirs(self.spark, version)
+                      if d.startswith(f"{BUCKET}=")}
+        return found
+
+    def read_parts(self, db: str, name: str) -> DataFrame:
+        """All rows of a table that is stored in parts."""
+        newest = self.spark.read.parquet(self.current_path(db, name)).drop(BUCKET)
+        return self.spark.read.schema(newest.schema).parquet(*self.part_paths(db, name).values())
+
     # -- writes -----------------------------------------------------------
     def overwrite(self, df: DataFrame, db: str, name: str) -> DataFrame:
         """Replace the table's rows and schema; safe when ``df`` reads the table.
