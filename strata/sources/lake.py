@@ -215,10 +215,11 @@ class Lake:
                       if d.startswith(f"{BUCKET}=")}
         return found
 
-    def read_parts(self, db: str, name: str) -> DataFrame:
-        """All rows of a table that is stored in parts."""
-        newest = self.spark.read.parquet(self.current_path(db, name)).drop(BUCKET)
-        return self.spark.read.schema(newest.schema).parquet(*self.part_paths(db, name).values())
+    def read_parts(self, db: str, name: str, wanted: Sequence[int] | None = None) -> DataFrame:
+        """The rows of a table that is stored in parts, or of some of its parts."""
+        schema = self.spark.read.parquet(self.current_path(db, name)).drop(BUCKET).schema
+        found = [path for part, path in self.part_paths(db, name).items() if wanted is None or part in wanted]
+        return self.spark.read.schema(schema).parquet(*found) if found else self.spark.createDataFrame([], schema)
 
     # -- writes -----------------------------------------------------------
     def overwrite(self, df: DataFrame, db: str, name: str) -> DataFrame:
