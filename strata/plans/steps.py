@@ -174,6 +174,19 @@ def clustered_bookings(spark: SparkSession, data_dir: str, n_files: int = CLUSTE
     return spark.read.parquet(target)
 
 
+#: Shares by listing, and files by booking date in each.
+GRID = {"listing_id": 8, "booking_date": 8}
+
+
+def bookings_in_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver bookings rewritten so that filters on the listing alone or on the
+    date alone read few files, read back with the number of their file."""
+    from strata.operators.clustering import rewrite_grid
+    target = f"{new_run_dir(spark, 'grid')}/silver/bookings"
+    rewrite_grid(type_bookings(bronze(spark, data_dir, "bookings")), target, GRID)
+    return spark.read.parquet(target)
+
+
 def profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, NULLs, blanks and distinct values for every column of every table.
 
