@@ -144,6 +144,23 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
             .groupBy("place", "tag").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
 
 
+def _with_and_without(docs: DataFrame, spans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Texts that may have spans, and those that have none, whose words then
+    needn't travel to meet them. A bitmap of bounded size tells."""
+    own, columns = F.xxhash64("place", "tag"), docs.columns
+    maps = docs.sparkSession.sparkContext.broadcast(_bitmaps(spans.select(own.alias("anchor"), F.lit(False).alias("branches"))))
+
+    def having(wanted: bool) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            bits, some, _ = maps.value
+            for batch in batches:
+                slot = batch.column("slot").to_numpy() & (bits - 1)
+                found = (some[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)
+                yield batch.filter(pa.array(found == wanted)).select(columns)
+        return docs.withColumn("slot", own).mapInArrow(run, docs.schema)
+    return having(True), having(False)
+
+
 def _identified(df: DataFrame, key: str, text: str) -> DataFrame:
     """Texts with what orders and identifies them (the key, NULL first, then
     the text itself), and the other columns in ``others``."""
@@ -164,7 +181,12 @@ def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", wind
     key and text count as one document and get the same result; of rows with
     the same key and different texts, one is taken as earlier."""
     docs = _identified(df, key, text)
-    joined = docs.join(repeated_spans(docs, window), ["place", "tag"], "left").select("doc_id", "text", "spans", "others")
+    spans = stored(repeated_spans(docs, window), "spans")
+    maybe, surely_not = _with_and_without(docs, spans)
+    none = F.lit(None).cast(spans.schema["spans"].dataType).alias("spans")
+    columns = ["doc_id", "text", "spans", "others"]
+    joined = (maybe.join(spans, ["place", "tag"], "left").select(columns)
+              .unionByName(surely_not.select("*", none).select(columns)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE):
