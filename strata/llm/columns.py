@@ -16,6 +16,14 @@ from strata.session import new_run_dir
 #: Texts are handled in slices of about this many bytes, whatever the batch
 #: size is, so that the arrays derived from them stay small.
 SLICE_BYTES = 4 << 20
+#: Bytes that Spark hands to a Python worker at once; by default it counts rows,
+#: and ten thousand long texts would fill its memory.
+BATCH_BYTES = 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session cut Arrow batches by bytes, for queries from here on."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,6 +74,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def texts_of(df: DataFrame, key: str, text: str) -> DataFrame:
     """Only the key and the text (NULL: empty), under fixed names, so that
     other columns of the caller never clash with the ones added here."""
+    bound_batches(df.sparkSession)
     return df.select(F.col(f"`{key}`").cast("long").alias("doc_id"),
                      F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
 
@@ -74,6 +83,7 @@ def stored(df: DataFrame, label: str, compression: str = "zstd") -> DataFrame:
     """Write ``df`` once to the shared folder and read it back: later steps
     then see the same rows, also after executors were lost."""
     spark = df.sparkSession
+    bound_batches(spark)
     path = f"{new_run_dir(spark, label)}-{uuid.uuid4().hex[:8]}"
     df.write.option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -148,7 +148,8 @@ def with_next(docs: DataFrame, stretch_chars: int = STRETCH_CHARS) -> DataFrame:
     dealt = docs.select("doc_id", "text", F.posexplode(stretches("doc_id")).alias("extra", "stretch"))
     wrapped = (F.col("extra") > 0).alias("extra")
     order = ["stretch", "extra", "doc_id", "text"]
-    return dealt.select("doc_id", "text", "stretch", wrapped).repartition(parts, "stretch").sortWithinPartitions(*order)
+    # One task for each stretch, which hashing would deal unevenly.
+    return dealt.select("doc_id", "text", "stretch", wrapped).repartitionById(parts, "stretch").sortWithinPartitions(*order)
 
 
 def fingerprints(df: DataFrame, key: str = "doc_id", text: str = "text",

@@ -25,7 +25,7 @@ from strata.llm.columns import flat, slices
 SAMPLE = 1500
 ORDER = 3
 UNKNOWN = "und"
-_SLICE = 1 << 20
+_SLICE = 1 << 19
 
 
 @dataclass

@@ -12,11 +12,11 @@ coordinates of the first one decide which of the others are repeats.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +28,7 @@ ANCHOR = 5
 #: Largest bitmap of repeated anchors that is sent to the executors, in bits.
 #: Beyond it more rows are written than needed, with the same result.
 MAX_BITS = 1 << 29
-_SLICE = 2 << 20
+_SLICE = 1 << 20
 _FIRST = -(1 << 63)
 
 
@@ -144,21 +144,29 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
             .groupBy("place", "tag").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
 
 
-def _with_and_without(docs: DataFrame, spans: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Texts that may have spans, and those that have none, whose words then
-    needn't travel to meet them. A bitmap of bounded size tells."""
-    own, columns = F.xxhash64("place", "tag"), docs.columns
-    maps = docs.sparkSession.sparkContext.broadcast(_bitmaps(spans.select(own.alias("anchor"), F.lit(False).alias("branches"))))
+class _Bitmap:
+    """Which texts may have spans; the others surely have none, so their words
+    needn't travel to meet them. Its size is bounded."""
+
+    def __init__(self, spans: DataFrame):
+        own = spans.select(self.slot().alias("anchor"), F.lit(False).alias("branches"))
+        self.maps = spans.sparkSession.sparkContext.broadcast(_bitmaps(own)[:2])
+
+    @staticmethod
+    def slot() -> Column:
+        return F.xxhash64("place", "tag")
+
+    def reader(self, wanted: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Lets those batches' rows through that may have spans, or the others."""
+        maps = self.maps
 
-    def having(wanted: bool) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            bits, some, _ = maps.value
+            bits, some = maps.value
             for batch in batches:
                 slot = batch.column("slot").to_numpy() & (bits - 1)
                 found = (some[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)
-                yield batch.filter(pa.array(found == wanted)).select(columns)
-        return docs.withColumn("slot", own).mapInArrow(run, docs.schema)
-    return having(True), having(False)
+                yield batch.filter(pa.array(found == wanted))
+        return run
 
 
 def _identified(df: DataFrame, key: str, text: str) -> DataFrame:
@@ -182,11 +190,14 @@ def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", wind
     the same key and different texts, one is taken as earlier."""
     docs = _identified(df, key, text)
     spans = stored(repeated_spans(docs, window), "spans")
-    maybe, surely_not = _with_and_without(docs, spans)
-    none = F.lit(None).cast(spans.schema["spans"].dataType).alias("spans")
-    columns = ["doc_id", "text", "spans", "others"]
-    joined = (maybe.join(spans, ["place", "tag"], "left").select(columns)
-              .unionByName(surely_not.select("*", none).select(columns)))
+    bitmap = _Bitmap(spans)
+    placed = docs.withColumn("slot", bitmap.slot())
+    joined = (placed.mapInArrow(bitmap.reader(True), placed.schema).join(spans, ["place", "tag"], "left")
+              .select("doc_id", "text", "spans", "others"))
+    others, no_spans = bitmap.reader(False), pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+
+    def untouched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(b.append_column("spans", pa.nulls(b.num_rows, no_spans)) for b in others(batches))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE):
@@ -219,7 +230,7 @@ def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", wind
     schema = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("kept", T.StringType()),
                            T.StructField("kept_text", T.StringType()), joined.schema["others"]])
-    return joined.mapInArrow(run, schema)
+    return joined.mapInArrow(run, schema).unionByName(placed.mapInArrow(untouched, schema))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,8 +60,8 @@ def hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     lengths = np.diff(np.append(starts, len(data)))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
     terms = _BYTE[data[starts[0]:]] * _PLACE[place % _PLACES]
-    if (stretch := place // _PLACES).any():         # places repeat after so many bytes, their factors don't
-        terms *= np.cumprod(np.append(np.uint64(1), np.full(stretch.max(), _FAR)))[stretch]
+    if (longest := int(lengths.max())) > _PLACES:   # places repeat after so many bytes, their factors don't
+        terms *= np.cumprod(np.append(np.uint64(1), np.full(longest // _PLACES, _FAR)))[place // _PLACES]
     return mix(np.add.reduceat(terms, starts - starts[0]))
 
 
