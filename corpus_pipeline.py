@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import language, near_copies, packing, repeats, tokens
-from strata.llm.columns import stored
+from strata.llm.columns import bound_batches, stored
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: NULL texts and those without a letter.
     The others get the language found in their text, whatever they were labelled."""
+    bound_batches(spark)
     model = language.trained(docs, "lang", "text", "doc_id")
     found = language.identify(docs, model)
     # Without a single labelled text nothing can be found; letters then decide alone.
