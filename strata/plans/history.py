@@ -34,13 +34,17 @@ def stamped_records(df: DataFrame, key: str) -> DataFrame:
     return H.one_per_stamp(src, "_key", "_stamp", raw)
 
 
-def host_history(hosts: DataFrame) -> DataFrame:
-    """Type 2 host history: one version per run of unchanged tracked values."""
+def host_versions(hosts: DataFrame) -> DataFrame:
+    """Host versions without surrogate keys: one per run of unchanged tracked values."""
     records = stamped_records(hosts, "host_id")
     typed = (type_hosts_unstamped(records.drop("host_id").withColumnRenamed("_key", "host_id"))
              .withColumn("last_updated", F.col("_stamp")).drop("_stamp", "created_at"))
-    versions = H.runs_to_versions(typed, "host_id", "last_updated", HOSTS.tracked)
-    return H.key_by_rank(versions, "host_id", HOSTS.surrogate_key).select(*HOST_HISTORY_COLUMNS)
+    return H.runs_to_versions(typed, "host_id", "last_updated", HOSTS.tracked)
+
+
+def host_history(hosts: DataFrame) -> DataFrame:
+    """Type 2 host history, keyed in the order of host ids."""
+    return H.key_by_rank(host_versions(hosts), "host_id", HOSTS.surrogate_key).select(*HOST_HISTORY_COLUMNS)
 
 
 def price_history(listings: DataFrame) -> DataFrame:
@@ -52,6 +56,20 @@ def price_history(listings: DataFrame) -> DataFrame:
     return H.intervals(priced, "listing_id", "stamp", ["price_per_night"])
 
 
+def hosted_listings(listings: DataFrame, hosts: DataFrame) -> DataFrame:
+    """One timeline per listing: its price and host, and that host's name, standing
+    and response rate, as they stood from ``valid_from`` until ``valid_to``. Host
+    values are NULL while the listing's host is missing or not yet known."""
+    records = stamped_records(listings, "listing_id").select(
+        F.col("_key").alias("listing_id"), F.col("_stamp").alias("stamp"),
+        lenient_int("price_per_night").alias("price_per_night"), lenient_int("host_id").alias("host_id"))
+    offers = H.intervals(records, "listing_id", "stamp", ["price_per_night", "host_id"])
+    joined = H.overlap_join(offers, "host_id", "valid_from", "valid_to", host_versions(hosts), "host_id", START, END,
+                            ["host_name", "is_superhost", "response_rate"])
+    return joined.select("listing_id", "valid_from", "valid_to", "price_per_night", "host_id", "host_name",
+                         "is_superhost", "response_rate")
+
+
 def churn(history: DataFrame, top: int = CHURN_TOP) -> DataFrame:
     """Hosts with the most versions (ties by host id), ranked 1..top."""
     per_host = history.groupBy("host_id").agg(F.count(F.lit(1)).alias("versions"),
@@ -95,6 +113,11 @@ def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_history(bronze(spark, data_dir, "listings"))
 
 
+def host_listing_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who ran each listing, at what price and with what standing, at every moment."""
+    return hosted_listings(bronze(spark, data_dir, "listings"), bronze(spark, data_dir, "hosts"))
+
+
 def dimension_as_of(spark: SparkSession, data_dir: str, instant: str = AS_OF) -> DataFrame:
     """The host dimension as it stood at ``instant``."""
     v = H.as_of(host_history(bronze(spark, data_dir, "hosts")), instant)
@@ -153,6 +176,19 @@ LISTING_PRICE_HISTORY_SQL = (
     "SELECT * FROM (SELECT *, (LAG(stamp) OVER w IS NULL) OR (price_per_night IS DISTINCT FROM "
     f"LAG(price_per_night) OVER w) AS _opens FROM ({_PRICE_STAMPS_SQL}) "
     "WINDOW w AS (PARTITION BY listing_id ORDER BY stamp)) WHERE _opens)")
+_OFFERS_SQL = (
+    "SELECT *, LEAD(stamp) OVER (PARTITION BY listing_id ORDER BY stamp) AS ends FROM (SELECT *, (LAG(stamp) OVER w IS NULL) "
+    "OR (price_per_night IS DISTINCT FROM LAG(price_per_night) OVER w) OR (host_id IS DISTINCT FROM LAG(host_id) OVER w) AS _opens "
+    f"FROM (SELECT _k AS listing_id, _ts AS stamp, {int_sql('price_per_night')} AS price_per_night, {int_sql('host_id')} AS host_id "
+    f"FROM ({_per_stamp_sql('bronze_listings', 'listing_id', LISTING_COLUMNS)})) WINDOW w AS (PARTITION BY listing_id ORDER BY stamp)) "
+    "WHERE _opens")
+HOST_LISTING_TIMELINE_SQL = (
+    f"WITH o AS ({_OFFERS_SQL}), h AS ({HOST_HISTORY_SQL}), f AS (SELECT host_id, MIN(StartDate) AS begins FROM h GROUP BY 1) "
+    "SELECT o.listing_id, GREATEST(o.stamp, h.StartDate) AS valid_from, LEAST(o.ends, h.EndDate) AS valid_to, "
+    "o.price_per_night, o.host_id, h.host_name, h.is_superhost, h.response_rate FROM o JOIN h ON o.host_id = h.host_id "
+    "AND (h.EndDate IS NULL OR o.stamp < h.EndDate) AND (o.ends IS NULL OR h.StartDate < o.ends) "
+    "UNION ALL SELECT o.listing_id, o.stamp, LEAST(o.ends, f.begins), o.price_per_night, o.host_id, NULL, NULL, NULL "
+    "FROM o LEFT JOIN f ON o.host_id = f.host_id WHERE f.begins IS NULL OR o.stamp < f.begins")
 POINT_IN_TIME_SQL = (
     f"WITH bk AS (SELECT booking_id, {int_sql('listing_id')} AS listing_id, {stamp_sql('created_at')} AS t "
     f"FROM ({latest_sql('bronze_bookings', 'booking_id', BOOKING_COLUMNS)}) WHERE {stamp_sql('created_at')} IS NOT NULL), "

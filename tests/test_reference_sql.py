@@ -30,6 +30,7 @@ CASES = {
     "warehouse_copy": (gold.warehouse_copy, gold.FACT_SQL),
     "host_history": (history.host_history_from_changes, history.HOST_HISTORY_SQL),
     "price_history": (history.listing_price_history, history.LISTING_PRICE_HISTORY_SQL),
+    "host_listing_timeline": (history.host_listing_timeline, history.HOST_LISTING_TIMELINE_SQL),
     "dimension_as_of": (history.dimension_as_of, history.DIMENSION_AS_OF_SQL),
     "version_churn": (history.version_churn, history.VERSION_CHURN_SQL),
     "point_in_time": (history.point_in_time_fact, history.POINT_IN_TIME_SQL),
