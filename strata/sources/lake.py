@@ -155,9 +155,9 @@ class Lake:
             self.register_history(db, name, path)
         return self._load(path)
 
-    def read_open(self, db: str, name: str) -> DataFrame:
-        """Only the open rows of a history."""
-        path = self.current_path(db, name)
+    def read_open(self, db: str, name: str, version: str | None = None) -> DataFrame:
+        """Only the open rows of a history, now or as the stored ``version`` has them."""
+        path = version or self.current_path(db, name)
         if path is None:
             raise LookupError(f"table {db}.{name} does not exist under {self.root}")
         split = OPEN in paths.list_dirs(self.spark, path)
@@ -246,6 +246,10 @@ class Lake:
             raise LookupError(f"table {db}.{name} does not exist under {self.root}")
         return self._load(path)
 
+    def read_version(self, path: str) -> DataFrame:
+        """A stored version of a table, by its folder."""
+        return self._load(path)
+
     def write_buckets(self, df: DataFrame, db: str, name: str, buckets: int,
                       replace: bool = False) -> DataFrame:
         """Write a table partitioned by ``df[BUCKET]``: a new version when the
