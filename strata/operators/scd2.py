@@ -47,6 +47,8 @@ class DimensionSpec:
     #: Worth it when loads change a small share of keys; writing buckets costs
     #: a shuffle by bucket.
     buckets: int = 0
+    #: Columns about a person, who may ask for them to be erased.
+    personal: tuple[str, ...] = ()
 
     def bucket_of(self) -> Column:
         return F.pmod(F.xxhash64(F.col(self.business_key)), F.lit(self.buckets)).cast("int")

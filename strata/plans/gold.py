@@ -24,6 +24,7 @@ from strata.functions.sql_rules import (BOOKING_COLUMNS, HOST_COLUMNS, LISTING_C
                                         silver_listings_sql, stamp_sql)
 from strata.functions.stamps import DEFAULT_RUN_TS, ts_literal
 from strata.operators import scd2
+from strata.operators.columns import blank_where_listed
 from strata.operators.dedupe import latest_per_key
 from strata.operators.scd2 import DimensionSpec, active_versions
 from strata.operators.upsert import check_unique_keys, scd1_upsert
@@ -36,7 +37,7 @@ from strata.sources.tables import BRONZE_COLUMNS, bronze, read_table
 # Dimension definitions: business key, surrogate key and tracked columns.
 HOSTS = DimensionSpec("host_id", "Dim_HostingsKey",
                       ("host_name", "host_since", "is_superhost", "response_rate", "hosts_firstname"),
-                      table="dim_hosts")
+                      table="dim_hosts", personal=("host_name", "hosts_firstname"))
 PROPERTIES = DimensionSpec("listing_id", "Dim_PropertiesKey",
                            ("host_id", "accommodates", "bedrooms", "bathrooms", "price_per_night",
                             "property_type"),
@@ -46,6 +47,9 @@ BOOKINGS = DimensionSpec("booking_id", "Dim_BookingKey",
                           "cleaning_fee", "service_fee", "booking_details"),
                          table="dim_bookings")
 
+#: Tables of erasure requests: the business keys of whom each dimension must not name.
+ERASED = "erased"
+
 SPECS = {"hosts": HOSTS, "listings": PROPERTIES, "bookings": BOOKINGS}
 
 # Reference SQL (DuckDB, over the landed tables) of the first-load dimensions and the fact.
@@ -99,7 +103,10 @@ def load_dimension(lake: Lake, source: DataFrame, spec: DimensionSpec, run_ts,
                    backdated_from=None, unique: bool = False, register: bool = True) -> DataFrame:
     """First load when the stored dimension is absent, else a type 2 merge.
     The mark is read from the stored dimension, never from memory. ``unique``
-    says the source already holds one row per business key."""
+    says the source already holds one row per business key. Personal columns of
+    whoever asked for their erasure stay empty."""
+    if spec.personal and lake.exists(ERASED, spec.table):
+        source = blank_where_listed(source, F.col(spec.business_key), lake.snapshot(ERASED, spec.table), spec.personal)
     if spec.buckets:
         return _load_bucketed(lake, source, spec, run_ts, backdated_from, unique)
     if lake.exists(spec.database, spec.table):

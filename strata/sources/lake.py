@@ -25,6 +25,8 @@ from strata.sources import paths
 SUCCESS_MARKER = "_SUCCESS"
 #: Parts of a stored version of a history: all open rows, and those it closed.
 OPEN, CLOSED = "open", "closed"
+#: In place of the latter: all closed rows, those of earlier versions too.
+ALL_CLOSED = "all-closed"
 #: Partition column of bucketed tables; readers never see it.
 BUCKET = "_bucket"
 #: Partition column of histories that are read by name.
@@ -38,7 +40,8 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self._written: set[str] = set()     # version folders that this object wrote
-        self._histories: dict[str, bool] = {}   # stored versions of histories, and whether they closed rows
+        self._made: set[str] = set()            # every version folder that this object began
+        self._histories: dict[str, str | None] = {}     # stored versions of histories, and their part with closed rows
 
     # -- layout -----------------------------------------------------------
     def table_dir(self, db: str, name: str) -> str:
@@ -66,7 +69,9 @@ class Lake:
         base = self.table_dir(db, name)
         taken = [d for d in paths.list_dirs(self.spark, base) if d.startswith("v")]
         number = max((int(d[1:]) for d in taken if d[1:].isdigit()), default=0) + 1
-        return f"{base}/v{number:06d}"
+        path = f"{base}/v{number:06d}"
+        self._made.add(path)
+        return path
 
     # -- catalog ----------------------------------------------------------
     def _registered_location(self, db: str, name: str) -> str | None:
@@ -140,16 +145,21 @@ class Lake:
         before = [f"{base}/{d}" for d in paths.list_dirs(self.spark, base) if d.startswith("v") and d <= last]
         for version in before:
             if version not in self._histories and self._committed(version):
-                self._histories[version] = CLOSED in paths.list_dirs(self.spark, version)
-        return [f"{version}/{CLOSED}" for version in before if self._histories.get(version)]
-
-    def write_history(self, df: DataFrame, db: str, name: str, is_open: Column, register: bool = True) -> DataFrame:
+                parts = paths.list_dirs(self.spark, version)
+                self._histories[version] = next((part for part in (ALL_CLOSED, CLOSED) if part in parts), None)
+        stored = [version for version in before if self._histories.get(version)]
+        whole = [k for k, version in enumerate(stored) if self._histories[version] == ALL_CLOSED]
+        return [f"{version}/{self._histories[version]}" for version in stored[whole[-1] if whole else 0:]]
+
+    def write_history(self, df: DataFrame, db: str, name: str, is_open: Column, register: bool = True,
+                      whole: bool = False) -> DataFrame:
         """Store a new version of a history: ``df`` holds every open row, and of the
-        closed ones those that were open before (others stay as they are). The
+        closed ones those that were open before (others stay as they are), or with
+        ``whole`` all of them, in place of the stored ones. The
         open rows are written last and commit the version. Returns the whole history.
         Without ``register`` the name follows when the table is read next."""
         path = self._next_path(db, name)
-        df.where(~is_open).write.mode("errorifexists").parquet(f"{path}/{CLOSED}")
+        df.where(~is_open).write.mode("errorifexists").parquet(f"{path}/{ALL_CLOSED if whole else CLOSED}")
         df.where(is_open).write.mode("errorifexists").parquet(f"{path}/{OPEN}")
         if register:
             self.register_history(db, name, path)
@@ -297,6 +307,17 @@ class Lake:
                 for v in range(1, max(left, default=0) + 1)]
         return self.spark.createDataFrame(rows, "version int, kept boolean, row_count bigint")
 
+    def drop_replaced(self, db: str, name: str) -> list[str]:
+        """Remove the versions before the current one, which must hold every row
+        itself, and unfinished ones. Only folders made through this object go;
+        those of earlier runs stay and are returned."""
+        base, current = self.table_dir(db, name), self.current_path(db, name)
+        old = [f"{base}/{d}" for d in paths.list_dirs(self.spark, base) if d.startswith("v") and f"{base}/{d}" != current]
+        for path in self._made.intersection(old):
+            paths.remove_own(self.spark, path)
+        self._written -= self._made.intersection(old)
+        return [path for path in old if path not in self._made]
+
     def publish(self, df: DataFrame, db: str, name: str) -> DataFrame:
         """Create ``db.name`` as a new table from ``df``.
 
