@@ -84,6 +84,14 @@ def active_versions(dim: DataFrame) -> DataFrame:
     return dim.where(F.col(ACTIVE))
 
 
+def before_load(dim: DataFrame, run_ts) -> DataFrame:
+    """The dimension as it stood just before the load of ``run_ts``: versions opened
+    since are gone, and those closed since are open. Loads must have come in the
+    order of their run times."""
+    closed = F.coalesce(F.col(END) < ts_literal(run_ts), F.lit(False))
+    return dim.where(F.col(START) < ts_literal(run_ts)).withColumns({END: F.when(closed, F.col(END)), ACTIVE: ~closed})
+
+
 # -- comparisons ---------------------------------------------------------------
 def changed(src: str, trg: str, tracked: Sequence[str]) -> Column:
     """True when any tracked column differs; NULL equals only NULL."""
@@ -254,6 +262,6 @@ def inserted_versions(target: DataFrame, source: DataFrame, spec: DimensionSpec,
 
 
 __all__ = ["DimensionSpec", "START", "END", "ACTIVE", "dimension_schema", "empty_template",
-           "validity_columns", "active_versions", "changed", "changed_plain", "lookup",
+           "validity_columns", "active_versions", "before_load", "changed", "changed_plain", "lookup",
            "split_new_existing", "detect_changes", "one_per_key", "initial_load", "merge",
            "expired_versions", "inserted_versions", "max_key"]

@@ -6,6 +6,8 @@ their values. Closed versions stay in the files they were closed into."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,15 +36,18 @@ def three_loads(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
-def star_rows(lake: Lake, bookings: list[str], properties: list[str], hosts: list[str]) -> DataFrame:
+def star_rows(lake: Lake, bookings: list[str], properties: list[str], hosts: list[str],
+              starts: Sequence[str] = ()) -> DataFrame:
     """Each row of the fact with columns of its active booking, property and host;
-    NULL where the fact has no such key or a dimension no such column."""
+    NULL where the fact has no such key or a dimension no such column. ``starts``
+    names columns for the StartDate of the three, if wanted."""
     out = lake.snapshot("gold", gold.FACT_TABLE)
-    for spec, columns in ((gold.BOOKINGS, bookings), (gold.PROPERTIES, properties), (gold.HOSTS, hosts)):
+    for k, (spec, columns) in enumerate(((gold.BOOKINGS, bookings), (gold.PROPERTIES, properties), (gold.HOSTS, hosts))):
         active = active_versions(lake.read_open(spec.database, spec.table))
         values = [F.col(c) if c in active.columns else F.lit(None).cast("string").alias(c) for c in columns]
+        values += [F.col(START).alias(c) for c in starts[k:k + 1]]
         out = out.join(active.select(spec.surrogate_key, *values), spec.surrogate_key, "left")
-    return out.select(*bookings, *properties, *hosts)
+    return out.select(*bookings, *properties, *hosts, *starts)
 
 
 def later_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:

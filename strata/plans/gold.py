@@ -99,14 +99,20 @@ def load_source(bronze_df: DataFrame, entity: str, run_ts=DEFAULT_RUN_TS,
     return typed.withColumn("last_updated", F.col("_record_ts")).drop("_record_ts")
 
 
+def without_erased(lake: Lake, source: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """A load without the personal columns of whoever asked for their erasure."""
+    if spec.personal and lake.exists(ERASED, spec.table):
+        return blank_where_listed(source, F.col(spec.business_key), lake.snapshot(ERASED, spec.table), spec.personal)
+    return source
+
+
 def load_dimension(lake: Lake, source: DataFrame, spec: DimensionSpec, run_ts,
                    backdated_from=None, unique: bool = False, register: bool = True) -> DataFrame:
     """First load when the stored dimension is absent, else a type 2 merge.
     The mark is read from the stored dimension, never from memory. ``unique``
     says the source already holds one row per business key. Personal columns of
     whoever asked for their erasure stay empty."""
-    if spec.personal and lake.exists(ERASED, spec.table):
-        source = blank_where_listed(source, F.col(spec.business_key), lake.snapshot(ERASED, spec.table), spec.personal)
+    source = without_erased(lake, source, spec)
     if spec.buckets:
         return _load_bucketed(lake, source, spec, run_ts, backdated_from, unique)
     if lake.exists(spec.database, spec.table):
