@@ -213,6 +213,8 @@ class Lake:
         if known is None or self.spark.table(f"{db}.{name}").drop(PART).schema.names != schema.names:
             self._register_parts(db, name, path, schema, {str(k): p for k, p in self.part_paths(db, name).items()})
             return
+        added = " ".join(f"PARTITION ({PART}='{part}') LOCATION '{path}/{BUCKET}={part}'" for part in replaced)
+        self.spark.sql(f"ALTER TABLE `{db}`.`{name}` ADD IF NOT EXISTS {added}")     # parts that had no rows so far
         for part in replaced:                               # one by one, so the name is always there
             self.spark.sql(f"ALTER TABLE `{db}`.`{name}` PARTITION ({PART}='{part}') SET LOCATION '{path}/{BUCKET}={part}'")
         self.spark.catalog.refreshTable(f"{db}.{name}")
