@@ -7,7 +7,8 @@ where one already kept leads there. The links a vector got in its cells are
 united. Every vector then searches its cells, from the medoid and its own
 links, keeps on expanding whatever lies in range, and what is found is checked
 in double precision. Recall is audited against brute force on a sample; if it
-is too low, cells overlap more and the search is repeated.
+is too low, cells overlap more and the search is repeated. At the end all pairs
+of a label are checked in blocks, which adds the links that no graph led to.
 
 Cells beyond a size are cut into parts with a graph each, which all members of
 the cell search, so a group of near-copies of any size never meets in one task.
@@ -34,6 +35,8 @@ BEAM = 24
 OVERLAP = 3
 RECALL = 0.95
 AUDITED = 200
+#: Vectors of one label that are checked against as many others in one task.
+CHECKED = 20_000
 _BLOCK = 512
 
 
@@ -109,6 +112,27 @@ def search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, begin: n
             new[q[to >= 0], to[to >= 0]] = True
 
 
+def joined(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Groups, each named by its lowest member, once every ``a`` is linked with its ``b``."""
+    while True:
+        a, b = group[a], group[b]
+        apart = a != b
+        if not apart.any():
+            return group
+        a, b = a[apart], b[apart]
+        group = group.copy()
+        np.minimum.at(group, np.maximum(a, b), np.minimum(a, b))
+        while (group[group] != group).any():
+            group = group[group]
+
+
+def _lowest(ids: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """For each vector the lowest id in its group."""
+    low = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(low, group, ids)
+    return low[group]
+
+
 def _parts(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, pa.Table]]:
     """Rows sorted by ``keys`` in runs of equal keys; a long run comes in several tables."""
     for batch in batches:
@@ -182,15 +206,13 @@ def _linked(rows: DataFrame, cosine: float) -> DataFrame:
                         common = np.where((a[q] == b[v]) & (a[q] >= 0), np.minimum(common, a[q]), common)
                 counted = common == key[1]
                 n = np.bincount(q[counted], own.weights[v[counted]], minlength=len(ids)).astype(np.int64)
-                # Each query's lowest find, and each find's lowest query, connect the group.
-                low = np.full(len(ids), np.iinfo(np.int64).max)
-                np.minimum.at(low, q, own.ids[v])
-                high = np.full(len(own.ids), np.iinfo(np.int64).max)
-                np.minimum.at(high, v, ids[q])
-                some, back = low < np.iinfo(np.int64).max, high < np.iinfo(np.int64).max
+                # Everyone's link to the lowest of its group connects what the pairs connect.
+                both = np.concatenate([ids, own.ids])
+                low = _lowest(both, joined(np.arange(len(both)), q, len(ids) + v))
+                back = np.unique(v)
                 yield pa.record_batch({"vec_id": pa.array(np.concatenate([ids, own.ids[back]])),
-                                       "n": pa.array(np.concatenate([n, np.zeros(back.sum(), np.int64)])),
-                                       "other": pa.array(np.concatenate([np.where(some, low, ids), high[back]]))})
+                                       "n": pa.array(np.concatenate([n, np.zeros(len(back), np.int64)])),
+                                       "other": pa.array(np.concatenate([low[:len(ids)], low[len(ids) + back]]))})
     return rows.mapInArrow(run, "vec_id long, n long, other long")
 
 
@@ -252,6 +274,44 @@ def _searched(vectors: DataFrame, cosine: float, overlap: int) -> DataFrame:
     return stored(_linked(rows, cosine), "near-vectors")
 
 
+def _checked(vectors: DataFrame, cosine: float) -> DataFrame:
+    """The same columns as from the search, from all pairs of a label. Its vectors are
+    dealt into blocks, and each two blocks (or one with itself) meet in one task."""
+    sizes = vectors.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / CHECKED).cast("int").alias("blocks"))
+    pair = ["label", "low", "high"]
+    placed = (vectors.join(sizes, "label").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("label", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                      "block", "vec_id", "unit", "copies"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _together(batches, pair):
+            ids, copies, block = (table[c].to_numpy() for c in ("vec_id", "copies", "block"))
+            exact = _matrix(table["unit"].combine_chunks())
+            rough = exact.astype(np.float32)
+            same = table["low"][0] == table["high"][0]
+            end = len(ids) if same else int((block == table["low"][0].as_py()).sum())
+            start = 0 if same else end
+            n, group = np.zeros(len(ids)), np.arange(len(ids))
+            for k in range(0, end, _BLOCK // 2):
+                sims = rough[k:min(k + _BLOCK // 2, end)] @ rough[start:].T
+                near = sims >= cosine
+                a, b = np.nonzero(np.abs(sims - cosine) < 1e-4)     # too close for single precision
+                for i in range(0, len(a), 1 << 17):
+                    x, y = a[i:i + (1 << 17)], b[i:i + (1 << 17)]
+                    near[x, y] = np.einsum("ij,ij->i", exact[k + x], exact[start + y]) >= cosine
+                a, b = np.nonzero(near)
+                a, b = a + k, b + start
+                a, b = a[a != b], b[a != b]
+                n += np.bincount(a, copies[b], len(ids))
+                if not same:
+                    n += np.bincount(b, copies[a], len(ids))
+                group = joined(group, a, b)
+            yield pa.record_batch({"vec_id": pa.array(ids), "n": pa.array(n.astype(np.int64)), "other": pa.array(_lowest(ids, group))})
+    rows = placed.repartition(*pair).sortWithinPartitions(*pair, "block")
+    return stored(rows.mapInArrow(run, "vec_id long, n long, other long"), "checked-vectors")
+
+
 def audit(vectors: DataFrame, counted: DataFrame, cosine: float, sample: int = AUDITED) -> float:
     """Share of the links of up to ``sample`` vectors, counted by brute force, that were found."""
     some = (vectors.orderBy(F.xxhash64("vec_id")).limit(sample).join(counted, "vec_id", "left")
@@ -294,12 +354,13 @@ def near_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding",
     while True:
         found = _searched(units, cosine, overlap)
         counted = stored(found.groupBy("vec_id").agg(F.sum("n").alias("n")), "link-counts")
-        if (recall := audit(units, counted, cosine)) >= RECALL:
+        if audit(units, counted, cosine) >= RECALL or overlap >= 8 * OVERLAP:
             break
-        if overlap >= 8 * OVERLAP:
-            raise RuntimeError(f"only {recall:.3f} of the links were found at an overlap of {overlap} cells")
         overlap *= 2
-    roots = components(found.select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
+    checked = _checked(units, cosine)
+    counted = (counted.unionByName(checked.groupBy("vec_id").agg(F.sum("n").alias("n")))
+               .groupBy("vec_id").agg(F.max("n").alias("n")))
+    roots = components(found.unionByName(checked).select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
     result = stored(kinds.join(counted.withColumnRenamed("vec_id", "first"), "first", "left")
                     .join(roots, F.col("first") == roots.node, "left")
                     .select("label", "vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

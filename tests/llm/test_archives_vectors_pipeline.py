@@ -59,6 +59,7 @@ def test_zip64_directories():
 def test_near_vectors_equal_brute_force(spark, monkeypatch):
     """Groups, single pairs, copies and unusable vectors, over graphs of few members."""
     monkeypatch.setattr(near_vectors, "PART", 40)
+    monkeypatch.setattr(near_vectors, "CHECKED", 30)
     rng = np.random.default_rng(3)
     base = rng.normal(size=(60, 16))
     near = np.repeat(base[:6], 15, axis=0) + rng.normal(size=(90, 16)) * 0.05
@@ -74,12 +75,27 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch):
     group = np.arange(len(unit))
     for _ in range(20):
         group = np.array([group[own].min() for own in linked])
-    missed = sum(found[k].n_links != linked[k].sum() - 1 for k in range(len(unit)))
-    assert missed <= 0.05 * len(unit) and [found[k].component_id for k in range(len(unit))] == group.tolist()
+    assert [found[k].n_links for k in range(len(unit))] == (linked.sum(1) - 1).tolist()
+    assert [found[k].component_id for k in range(len(unit))] == group.tolist()
     assert all((found[k].n_links, found[k].component_id, found[k].kept) == (0, k, True) for k in range(1000, 1006))
     assert near_vectors.near_vectors(df.limit(0)).count() == 0
 
 
+def test_a_chain_of_vectors_is_one_group(spark):
+    """Twenty degrees apart, so only neighbours link; the middle link leads to neither end's lowest id."""
+    angles = {key: np.radians(20 * k) for k, key in enumerate([1, 10, 5, 12, 2])}
+    df = spark.createDataFrame([(k, 0, [float(np.cos(a)), float(np.sin(a))]) for k, a in angles.items()],
+                               "vec_id long, label int, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_vectors(df).collect()}
+    assert found == {1: (1, 1), 10: (2, 1), 5: (2, 1), 12: (2, 1), 2: (1, 1)}
+
+
+def test_links_that_the_search_misses_are_added(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "search", lambda vectors, links, queries, begin, reach: np.zeros((len(queries), len(vectors)), bool))
+    df = spark.createDataFrame([(1, 0, [1.0, 0.0]), (2, 0, [1.0, 0.1]), (3, 0, [0.0, 1.0])], "vec_id long, label int, embedding array<double>")
+    assert {(r.vec_id, r.n_links, r.component_id) for r in near_vectors.near_vectors(df).collect()} == {(1, 1, 1), (2, 1, 1), (3, 0, 3)}
+
+
 def test_pipeline_keeps_clean_documents(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     columns = docs.columns
