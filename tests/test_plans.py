@@ -6,7 +6,11 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
+from strata.operators.dedupe import latest_per_key
 from strata.plans import gold, reports, steps
+from strata.session import apply_job_conf
 from strata.sources import csv_lines
 from strata.sources.tables import read_table
 
@@ -64,3 +68,21 @@ def test_history_windows_are_range_split(spark, small_dir):
     assert sections
     for section in sections:
         assert "_pid" in section, section
+
+
+def test_large_shuffles_are_cut_finer_than_the_session_says(spark):
+    """One task's share stays small when the table grows; sizes set by the session stay."""
+    sizes = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": None, "spark.sql.files.maxPartitionBytes": None,
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+    before = {key: spark.conf.get(key, None) for key in sizes}
+    try:
+        for key, value in sizes.items():
+            spark.conf.set(key, value) if value else spark.conf.unset(key)
+        apply_job_conf(spark)
+        rows = spark.range(100_000).select(F.col("id"), F.sha2(F.col("id").cast("string"), 256).alias("value"))
+        latest = latest_per_key(rows, F.col("value"), F.col("id"))
+        assert latest.rdd.getNumPartitions() > 5 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "32k"
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value) if value else spark.conf.unset(key)
