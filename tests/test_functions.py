@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from strata.functions.casts import lenient_date, lenient_int, read_stamp
 from strata.functions.stays import stay_bucket
 from strata.functions.text import first_token
+from strata.session import apply_job_conf
 
 
 def column(spark, values, fn, kind="string"):
@@ -68,3 +69,19 @@ def test_sink_schema_conversion(spark):
     out = convert_to_schema(df, {"a": IntegerType(), "d": DateType(), "absent": IntegerType()})
     assert out.columns == ["a", "d", "z"]
     assert tuple(out.first()) == (7, dt.date(2024, 3, 5), "keep")
+
+
+def test_usual_texts_are_cast_without_trimming(spark):
+    """The test of a usual shape comes first, so most values need no other."""
+    plan = spark.range(1).selectExpr("string(id) v").select(
+        lenient_int("v").alias("i"), lenient_date("v").alias("d"), read_stamp("v").alias("t"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("CASE WHEN RLIKE(v#") + plan.count("CASE WHEN v#") == 3
+    cases = {"12\n": 12, "12.5\n": 12, "999999999": 999999999, "9999999999": None, "12\x01": None}
+    assert column(spark, list(cases), lenient_int) == list(cases.values())
+    assert column(spark, ["2023-02-29", "2024-02-29\n", "2024-02-29"], lenient_date) == [None, dt.date(2024, 2, 29), dt.date(2024, 2, 29)]
+    assert column(spark, ["2023-02-29 00:00:00", "2024-01-01 24:00:00"], read_stamp) == [None, None]
+
+
+def test_jobs_generate_methods_that_the_jvm_compiles(spark):
+    apply_job_conf(spark)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) == 8000

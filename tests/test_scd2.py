@@ -175,3 +175,16 @@ def test_monthly_replay_resumes_after_a_stop(spark):
                    (2, 2, 85, "False", "2024-03-01 00:00:00", False),
                    (2, 2, 85, "True", "2024-05-01 00:00:00", True),
                    (3, 3, None, "True", "2024-04-01 00:00:00", True)]
+
+
+def test_first_load_works_out_its_source_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(v):
+        seen.add(1)
+        return v
+    counted = F.udf(count, "int").asNondeterministic()
+    source = load(spark, [(k, k) for k in range(50)], T1).withColumn("response_rate", counted("response_rate"))
+    dim = scd2.initial_load(source, SPEC, T1, unique=True)
+    assert sorted((r.host_id, r.Dim_HostingsKey) for r in dim.collect()) == [(k, k + 1) for k in range(50)]
+    assert seen.value == 50
