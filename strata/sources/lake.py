@@ -204,10 +204,14 @@ class Lake:
         are complete, and go on reading those they have begun with."""
         path, first = self._next_path(db, name), self.current_path(db, name) is None
         rows = df.where(F.col(BUCKET).isin(*replaced))
-        filled = {r[0] for r in rows.select(BUCKET).distinct().collect()}
-        for part in sorted(set(replaced) - filled):         # a part without rows replaces one that had some
-            df.drop(BUCKET).limit(0).write.parquet(f"{path}/{BUCKET}={part}")
-        rows.repartition(max(1, len(filled)), BUCKET).write.mode("append").partitionBy(BUCKET).parquet(path)
+        # Rebalancing keeps parts apart, but gives a large one to several tasks.
+        (rows.hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET)
+         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path))
+        filled = {d for d in paths.list_dirs(self.spark, path) if d.startswith(f"{BUCKET}=")}
+        for part in replaced:                               # a part without rows replaces one that had some
+            if f"{BUCKET}={part}" not in filled:
+                df.drop(BUCKET).limit(0).write.parquet(f"{path}/{BUCKET}={part}")
+        df.limit(0).write.mode("append").partitionBy(BUCKET).parquet(path)          # commits the version
         schema = df.drop(BUCKET).schema
         known = None if first else self._registered_location(db, name)
         if known is None or self.spark.table(f"{db}.{name}").drop(PART).schema.names != schema.names:

@@ -122,3 +122,21 @@ def test_retention_removes_only_own_old_versions(spark, tmp_path):
     assert spark.table("retain_db.t").count() == 4 and len(lake.versions("retain_db", "other")) == 3
     with pytest.raises(ValueError):
         lake.retain("retain_db", "t", keep=0)
+
+
+def test_a_large_part_is_written_by_several_tasks(spark, tmp_path):
+    import os
+    from pyspark.sql import functions as F
+    from strata.sources.lake import BUCKET
+    lake, size = Lake(spark, str(tmp_path)), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "20000")
+    try:
+        rows = spark.range(0, 40000, 1, 8).withColumn(BUCKET, (F.col("id") % 50 == 0).cast("int"))
+        lake.write_parts(rows, "gold", "parts", [0, 1, 2])
+    finally:
+        spark.conf.set(size, before)
+    files = {d: [f for f in os.listdir(f"{tmp_path}/gold/parts/v000001/{BUCKET}={d}") if f.endswith(".parquet")] for d in (0, 1, 2)}
+    assert len(files[0]) > 1 and files[1]
+    assert lake.read_parts("gold", "parts").count() == 40000 and lake.read_parts("gold", "parts", [2]).count() == 0
+    assert spark.table("gold.parts").count() == 40000
