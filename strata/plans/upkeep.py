@@ -1,6 +1,7 @@
 """A stored report of bookings per month and superhost flag, kept current load by load.
 
-Beside the report lies a finer table of totals per month, flag and listing. After a
+Beside the report lies a finer table of totals per month, flag and listing, to which
+each load only adds its changes. After a
 load, the bookings whose own version, listing or host is new are looked up twice:
 in the star that the totals were made from, and in the present one. What they
 gave before is taken off, what they give now is added, and only report rows
@@ -72,8 +73,7 @@ def follow_load(lake: Lake, run_ts) -> DataFrame:
     is repeated, ends with the same rows."""
     star = {table: lake.current_path("gold", table) for table in STAR}
     first = not lake.exists(DATABASE, TOTALS)
-    totals = None if first else lake.snapshot(DATABASE, TOTALS)
-    followed = None if first else totals.select("followed", "loaded").first()
+    followed = None if first else lake.read_open(DATABASE, TOTALS).select("followed", "loaded").first()
     affected = _affected(lake, star, followed and followed.loaded)
     moves = _given(lake, affected, star, 1)
     if followed:
@@ -84,11 +84,13 @@ def follow_load(lake: Lake, run_ts) -> DataFrame:
     if followed and moves.isEmpty():
         return lake.snapshot(DATABASE, REPORT)
 
-    cells = moves if first else _cells(totals.select(*CELL, *SUMS).unionByName(moves))
-    cells = cells.where("bookings > 0")
     groups = moves.select(*GROUP).distinct()
+    cells = moves
+    if followed:
+        earlier = lake.read_closed(DATABASE, TOTALS).select(*CELL, *SUMS)
+        cells = _cells(earlier.alias("c").join(groups.alias("g"), _same_group("c", "g"), "left_semi").unionByName(moves))
     total = lambda c: F.when(F.sum(f"{c}_known") > 0, F.sum(c)).alias(c)
-    fresh = (cells.alias("c").join(groups.alias("g"), _same_group("c", "g"), "left_semi").groupBy(*GROUP)
+    fresh = (cells.where("bookings > 0").groupBy(*GROUP)
              .agg(F.sum("bookings").alias("bookings"), F.count(CELL[-1]).alias("listings"), total("nights"), total("revenue")))
     now = ts_literal(run_ts)
     if lake.exists(DATABASE, REPORT):
@@ -103,7 +105,9 @@ def follow_load(lake: Lake, run_ts) -> DataFrame:
         report = fresh.withColumn("last_change", now)
     report = lake.overwrite(report, DATABASE, REPORT)
     origin = F.create_map(*[F.lit(x) for pair in star.items() for x in pair])
-    lake.overwrite(cells.withColumns({"followed": origin, "loaded": now}), DATABASE, TOTALS)
+    # Changes are never altered again; the one open row says which star they lead to.
+    mark = lake.spark.range(1).select(origin.alias("followed"), now.alias("loaded"))
+    lake.write_history(moves.unionByName(mark, allowMissingColumns=True), DATABASE, TOTALS, F.col("followed").isNotNull())
     return report
 
 

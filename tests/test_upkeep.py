@@ -72,3 +72,17 @@ def test_report_follows_deliveries(spark, small_dir):
     before = sorted(map(repr, report.collect()))
     deliveries.load_delivery(lake, read_table(spark, small_dir, "later_lines"), deliveries.LATER_LOAD_TS)
     assert sorted(map(repr, upkeep.follow_load(lake, deliveries.LATER_LOAD_TS).collect())) == before
+
+
+def test_a_load_adds_only_its_changes_to_the_totals(spark, tmp_path):
+    lake, may = Lake(spark, str(tmp_path)), dt.date(2023, 5, 9)
+    load(lake, DAYS[0], hosts=[(1, "t")], listings=[(10, 1), (11, 1), (12, 1)],
+         bookings=[("a", 10, may, 2, 5), ("b", 11, may, 3, 6), ("c", 12, may, 4, 7)])
+    upkeep.follow_load(lake, DAYS[0])
+    first = lake.read_closed(upkeep.DATABASE, upkeep.TOTALS)
+    assert first.count() == 3
+    load(lake, DAYS[1], bookings=[("a", 10, may, 2, 8)])
+    assert numbers(upkeep.follow_load(lake, DAYS[1])) == afresh(lake)
+    second = lake.read_closed(upkeep.DATABASE, upkeep.TOTALS)
+    assert set(first.inputFiles()) < set(second.inputFiles())
+    assert [tuple(r) for r in second.select(*upkeep.SUMS).exceptAll(first.select(*upkeep.SUMS)).collect()] == [(0, 0, 0, 3, 0)]
