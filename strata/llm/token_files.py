@@ -60,12 +60,24 @@ def _grid(n: int) -> tuple[int, int, int]:
     return (-(-n // (steps * LANES)) if n else 0), steps, LANES
 
 
+def distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different ids in ascending order, each id's place among them, and how
+    often each occurs. Ids of usual vocabularies are counted instead of sorted."""
+    if int(ids.max()) >= 1 << _SCALE:
+        return np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    places = np.zeros(len(counts), np.int64)
+    places[symbols] = np.arange(len(symbols))
+    return symbols.astype(ids.dtype), places[ids], counts[symbols]
+
+
 def encode(ids: np.ndarray) -> dict[str, np.ndarray]:
     """The arrays that stand for ``ids`` in a segment."""
     blocks, steps, lanes = _grid(len(ids))
     if not blocks:
         return {}
-    symbols, code, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    symbols, code, counts = distinct(ids)
     freq = frequencies(counts)
     low = np.cumsum(freq) - freq
     padded = np.full(blocks * steps * lanes, np.argmax(counts))

@@ -78,6 +78,13 @@ def test_coder_round_trip_and_damage():
         list(token_files.segments(memoryview(whole[:-1])))
 
 
+@pytest.mark.parametrize("top", [50_000, 1 << 31])
+def test_distinct_ids_of_small_and_large_vocabularies(top):
+    ids = np.random.default_rng(2).integers(0, top, 5_000).astype(np.uint32)
+    for found, expected in zip(token_files.distinct(ids), np.unique(ids, return_inverse=True, return_counts=True)):
+        assert (found == expected).all()
+
+
 def test_pieces_equal_the_library_and_come_back(docs):
     path = piece_ids.model_path()
     rows = {r.doc_id: r for r in piece_ids.decoded(piece_ids.encoded(docs, path), path).collect()}
