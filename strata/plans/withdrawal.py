@@ -27,14 +27,14 @@ def replayed(lake: Lake, entity: str, run_ts, later: Sequence[tuple[DataFrame, o
     key, issued = spec.surrogate_key, lake.snapshot(spec.database, spec.table)
     top = scd2.max_key(issued, key)
     dim = scd2.before_load(issued, run_ts)
-    for lines, ts in later:
+    known = scd2.active_versions(issued).select(spec.business_key, key)
+    for number, (lines, ts) in enumerate(later):
+        if number:
+            dim = dim.checkpoint()              # each merge reads the dimension several times
         source = gold.without_erased(lake, gold.load_source(csv_records(lines, gold.FEED_URLS[entity]), entity, ts), spec)
         mark, largest = scd2.target_stats(dim, spec)
-        dim = scd2.merge(dim, source, spec, ts, unique=True, stats=(mark, max(top, largest or 0)))
-    # Keys above the stored ones are new in this replay; their owners get back those they had.
-    known = scd2.active_versions(issued).select(spec.business_key, F.col(key).alias("_issued"))
-    back = dim.where(F.col(key) > top).join(known, spec.business_key, "left").withColumn(key, F.coalesce("_issued", key))
-    return dim.where(F.col(key) <= top).unionByName(back.drop("_issued"))
+        dim = scd2.merge(dim, source, spec, ts, unique=True, stats=(mark, max(top, largest or 0)), issued=known)
+    return dim
 
 
 def withdraw(lake: Lake, run_ts, later: Sequence[tuple[DataFrame, object]] = ()) -> DataFrame:

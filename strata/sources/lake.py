@@ -29,7 +29,7 @@ OPEN, CLOSED = "open", "closed"
 ALL_CLOSED = "all-closed"
 #: Partition column of bucketed tables; readers never see it.
 BUCKET = "_bucket"
-#: Partition column of histories that are read by name.
+#: Partition column of histories, as stored and as read by name.
 PART = "_part"
 
 
@@ -41,7 +41,7 @@ class Lake:
         self.root = root.rstrip("/")
         self._written: set[str] = set()     # version folders that this object wrote
         self._made: set[str] = set()            # every version folder that this object began
-        self._histories: dict[str, str | None] = {}     # stored versions of histories, and their part with closed rows
+        self._histories: dict[str, str | None] = {}     # stored versions of histories, and where their closed rows lie
 
     # -- layout -----------------------------------------------------------
     def table_dir(self, db: str, name: str) -> str:
@@ -110,17 +110,17 @@ class Lake:
         location = self._registered_location(db, name)
         if location is None or location.rstrip("/").split(":", 1)[-1].lstrip("/") != \
                 path.rstrip("/").split(":", 1)[-1].lstrip("/"):
-            if OPEN in paths.list_dirs(self.spark, path):
+            if self._part(path, OPEN) is not None:
                 self.register_history(db, name, path)
             else:
                 self.register(db, name, path)
         return self._load(path)
 
     def _load(self, path: str) -> DataFrame:
-        if OPEN in paths.list_dirs(self.spark, path):
-            now = self.spark.read.parquet(f"{path}/{OPEN}")
-            closed = self._closed_paths(path)
-            return self.spark.read.schema(now.schema).parquet(f"{path}/{OPEN}", *closed)
+        now = self._part(path, OPEN)
+        if now is not None:
+            schema = self.spark.read.parquet(now).schema
+            return self.spark.read.schema(schema).parquet(now, *self._closed_paths(path))
         df = self.spark.read.parquet(path)
         return df.drop(BUCKET) if BUCKET in df.columns else df
 
@@ -145,22 +145,32 @@ class Lake:
         before = [f"{base}/{d}" for d in paths.list_dirs(self.spark, base) if d.startswith("v") and d <= last]
         for version in before:
             if version not in self._histories and self._committed(version):
-                parts = paths.list_dirs(self.spark, version)
-                self._histories[version] = next((part for part in (ALL_CLOSED, CLOSED) if part in parts), None)
-        stored = [version for version in before if self._histories.get(version)]
-        whole = [k for k, version in enumerate(stored) if self._histories[version] == ALL_CLOSED]
-        return [f"{version}/{self._histories[version]}" for version in stored[whole[-1] if whole else 0:]]
+                self._histories[version] = self._part(version, ALL_CLOSED) or self._part(version, CLOSED)
+        stored = [self._histories[version] for version in before if self._histories.get(version)]
+        whole = [k for k, part in enumerate(stored) if part.endswith(ALL_CLOSED)]
+        return stored[whole[-1] if whole else 0:]
+
+    def _part(self, version: str, part: str) -> str | None:
+        """The folder of a part of a stored version, if it has one. Parts that were
+        written one by one have their bare name."""
+        found = paths.list_dirs(self.spark, version)
+        return next((f"{version}/{d}" for d in (f"{PART}={part}", part) if d in found), None)
 
     def write_history(self, df: DataFrame, db: str, name: str, is_open: Column, register: bool = True,
                       whole: bool = False) -> DataFrame:
         """Store a new version of a history: ``df`` holds every open row, and of the
         closed ones those that were open before (others stay as they are), or with
-        ``whole`` all of them, in place of the stored ones. The
-        open rows are written last and commit the version. Returns the whole history.
+        ``whole`` all of them, in place of the stored ones. ``df`` is worked out once,
+        and a marker written last commits the version. Returns the whole history.
         Without ``register`` the name follows when the table is read next."""
-        path = self._next_path(db, name)
-        df.where(~is_open).write.mode("errorifexists").parquet(f"{path}/{ALL_CLOSED if whole else CLOSED}")
-        df.where(is_open).write.mode("errorifexists").parquet(f"{path}/{OPEN}")
+        path, closed = self._next_path(db, name), ALL_CLOSED if whole else CLOSED
+        parts = df.where(is_open.isNotNull()).withColumn(PART, F.when(is_open, OPEN).otherwise(closed))
+        (parts.write.mode("errorifexists").partitionBy(PART)
+         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path))
+        for part in (closed, OPEN):
+            if self._part(path, part) is None:
+                df.limit(0).write.parquet(f"{path}/{PART}={part}")
+        parts.limit(0).write.mode("append").partitionBy(PART).parquet(path)         # commits the version
         if register:
             self.register_history(db, name, path)
         return self._load(path)
@@ -170,8 +180,7 @@ class Lake:
         path = version or self.current_path(db, name)
         if path is None:
             raise LookupError(f"table {db}.{name} does not exist under {self.root}")
-        split = OPEN in paths.list_dirs(self.spark, path)
-        return self.spark.read.parquet(f"{path}/{OPEN}" if split else path)
+        return self.spark.read.parquet(self._part(path, OPEN) or path)
 
     def read_closed(self, db: str, name: str) -> DataFrame:
         """Only the closed rows of a history, as they were when they were closed."""
@@ -181,7 +190,7 @@ class Lake:
     def register_history(self, db: str, name: str, path: str) -> None:
         """Create ``db.name`` over a history. Read by name, it has one more column,
         the part that a row lies in."""
-        parts = [f"{path}/{OPEN}", *self._closed_paths(path)]
+        parts = [self._part(path, OPEN), *self._closed_paths(path)]
         self._register_parts(db, name, path, self.spark.read.parquet(parts[0]).schema,
                              {"-".join(p.rsplit("/", 2)[1:]): p for p in parts})
 
@@ -302,7 +311,7 @@ class Lake:
         if keep < 1:
             raise ValueError("at least the current version must be kept")
         stored = self.versions(db, name)
-        if any(OPEN in paths.list_dirs(self.spark, path) for path in stored):
+        if any(self._part(path, OPEN) is not None for path in stored):
             raise ValueError(f"every version of the history {db}.{name} holds rows of its own")
         for path in stored[:-keep]:
             if path in self._written:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.operators.upsert import AmbiguousMergeError, SourceKeyError, conditional_merge, scd1_upsert
 from strata.sources.lake import Lake
@@ -140,3 +141,26 @@ def test_a_large_part_is_written_by_several_tasks(spark, tmp_path):
     assert len(files[0]) > 1 and files[1]
     assert lake.read_parts("gold", "parts").count() == 40000 and lake.read_parts("gold", "parts", [2]).count() == 0
     assert spark.table("gold.parts").count() == 40000
+
+
+def test_a_history_is_worked_out_once(spark, tmp_path):
+    """However many parts it is stored in."""
+    lake, seen = Lake(spark, str(tmp_path / "once")), spark.sparkContext.accumulator(0)
+
+    def count(value):
+        seen.add(1)
+        return value
+    counted = F.udf(count, "long").asNondeterministic()
+    stored = lake.write_history(spark.range(10).select(counted("id").alias("id")), "gold", "h", F.col("id") >= 4)
+    assert seen.value == 10
+    assert sorted(r.id for r in stored.collect()) == list(range(10))
+    assert sorted(r.id for r in lake.read_closed("gold", "h").collect()) == list(range(4))
+
+
+def test_histories_stored_part_by_part_stay_readable(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "parts"))
+    for part, ids in (("closed", spark.range(0, 4)), ("open", spark.range(4, 10))):
+        ids.write.parquet(f"{lake.table_dir('gold', 'h')}/v000001/{part}")
+    lake.write_history(spark.range(5, 10), "gold", "h", F.col("id") >= 7)
+    assert sorted(r.id for r in lake.read("gold", "h").collect()) == [0, 1, 2, 3, 5, 6, 7, 8, 9]
+    assert sorted(r.id for r in lake.read_closed("gold", "h").collect()) == [0, 1, 2, 3, 5, 6]
